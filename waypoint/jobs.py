@@ -1,18 +1,31 @@
 """Runnable jobs: each takes a session and the folder holding the input tables.
 
 Every function here reads ``<root>/web_events.parquet`` (and, where named,
-``lead_contacts`` and ``crm_accounts``) and returns the job's result as a
-DataFrame; nothing is collected.  Jobs that publish or export files write
-below the session's ``spark.checkpoint.dir``.
+``web_events_intraday``, ``lead_contacts`` and ``crm_accounts``) and
+returns the job's result as a DataFrame; nothing is collected.  Jobs that
+publish, quarantine or export files write below a fresh folder under the
+session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from waypoint.plans import checks, contacts, journey_reports as jr, markov, raw_reports, stitching
+from waypoint.plans import value as val
 from waypoint.plans.activity import canonical
+from waypoint.plans.attribution import lookback_last_touch as _lookback_last
+from waypoint.plans.attribution import lookback_linear as _lookback_linear
+from waypoint.plans.build import full_build as _full_build
+from waypoint.plans.marts import channel_summary as _channel_summary
 from waypoint.plans.project import Project
+from waypoint.session import work_dir, materialize
 
+DEFAULT_LOOKBACK_DAYS = 30
+
+
+# ---- layers -----------------------------------------------------------------------
 
 def clean_events(spark: SparkSession, root: str) -> DataFrame:
     """The five kept events, flattened, with resolved channel and session key."""
@@ -39,6 +52,11 @@ def activity_stream(spark: SparkSession, root: str) -> DataFrame:
     return canonical(Project(spark, root).activities)
 
 
+def activity_features(spark: SparkSession, root: str) -> DataFrame:
+    """The stream with feature fields parsed from JSON into typed columns."""
+    return jr.activity_features(Project(spark, root).stream)
+
+
 def first_touch(spark: SparkSession, root: str) -> DataFrame:
     """First-touch credit per conversion."""
     return Project(spark, root).first_touch
@@ -72,3 +90,450 @@ def channel_summary(spark: SparkSession, root: str) -> DataFrame:
 def channel_summary_merged_direct(spark: SparkSession, root: str) -> DataFrame:
     """Channel summary with NULL source/medium folded into (direct)/(none)."""
     return Project(spark, root).channel_summary(merge_direct=True)
+
+
+def people(spark: SparkSession, root: str) -> DataFrame:
+    """The base project's person table: fixed schema, no rows."""
+    from waypoint.plans.identity import people as empty_people
+    return empty_people(spark)
+
+
+def accounts(spark: SparkSession, root: str) -> DataFrame:
+    """The base project's account table: fixed schema, no rows."""
+    from waypoint.plans.identity import accounts as empty_accounts
+    return empty_accounts(spark)
+
+
+# ---- raw export -------------------------------------------------------------------
+
+def read_event_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All daily shards as one table with the declared schema (non-conforming files fail)."""
+    return raw_reports.event_shards(Project(spark, root, validate_schema=True).raw)
+
+
+def raw_event_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Fault counts per shard date and rule; faulty rows are written to a quarantine table."""
+    p = Project(spark, root)
+    checked = raw_reports.validation_reasons(p.raw).transform(materialize)
+    (checked.filter(F.size("reasons") > 0)
+     .write.mode("overwrite").parquet(f"{work_dir(spark, 'raw_event_quarantine')}/quarantine"))
+    return raw_reports.validation_counts(checked)
+
+
+def duplicate_raw_events(spark: SparkSession, root: str) -> DataFrame:
+    """Exact repeated rows per date shard."""
+    return raw_reports.duplicate_rows(Project(spark, root).raw)
+
+
+def event_params_long(spark: SparkSession, root: str) -> DataFrame:
+    """One row per parameter element of every raw row."""
+    return raw_reports.params_long(Project(spark, root).raw)
+
+
+def param_key_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Which parameter keys each event name carries, repeats and filled slots."""
+    return raw_reports.param_key_profile(Project(spark, root).raw)
+
+
+def channel_resolution_tiers(spark: SparkSession, root: str) -> DataFrame:
+    """Clean events by the tier that supplied their source."""
+    return raw_reports.channel_resolution_tiers(Project(spark, root).raw)
+
+
+def late_arrivals_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per shard date by days between shard date and event date."""
+    return raw_reports.late_arrivals(Project(spark, root).raw)
+
+
+def duplicate_session_starts(spark: SparkSession, root: str) -> DataFrame:
+    """Session keys with several session_start rows."""
+    return raw_reports.duplicate_session_starts(Project(spark, root).clean)
+
+
+def daily_active_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct visitors and sessions per reporting date."""
+    return raw_reports.daily_active_visitors(Project(spark, root).clean)
+
+
+def approx_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct visitors and sessions per reporting date."""
+    return raw_reports.daily_active_visitors(Project(spark, root).clean, approx=True)
+
+
+def device_country_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Session starts, form submits and visitors per device and country."""
+    return raw_reports.device_country_summary(Project(spark, root).clean)
+
+
+# ---- journeys ---------------------------------------------------------------------
+
+def first_ever_session(spark: SparkSession, root: str) -> DataFrame:
+    """Each conversion with the customer's first session ever."""
+    return jr.first_ever_session(Project(spark, root).journeys)
+
+
+def last_ever_session(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's latest session ever."""
+    return jr.last_ever_session(Project(spark, root).journeys)
+
+
+def first_session_after_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Each conversion with the customer's first later session."""
+    return jr.first_session_after(Project(spark, root).journeys)
+
+
+def first_touch_since_previous_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Credit to the first session since the customer's previous conversion."""
+    return jr.first_touch_since_previous(Project(spark, root).journeys).select(
+        "customer", "session_uid", "source", "medium", "campaign", "activity_at", "conversion_at",
+        "credit_weight")
+
+
+def sessions_between_conversions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions and distinct channels between consecutive conversions."""
+    return jr.sessions_between(Project(spark, root).journeys)
+
+
+def sessions_before_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """All sessions before each conversion, zero included."""
+    p = Project(spark, root)
+    return jr.sessions_before(p.journeys, p.activities)
+
+
+def sessions_after_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions and conversions after each conversion."""
+    return jr.sessions_after(Project(spark, root).journeys)
+
+
+def path_length_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Conversions by number of earlier sessions."""
+    return jr.path_length_distribution(Project(spark, root).journeys)
+
+
+def time_to_convert(spark: SparkSession, root: str) -> DataFrame:
+    """Days from first touch to conversion."""
+    p = Project(spark, root)
+    return jr.time_to_convert(p.journeys, p.first_touch)
+
+
+def approx_time_to_convert_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quantiles of seconds from first touch to conversion per channel."""
+    return jr.approx_time_to_convert_quantiles(Project(spark, root).first_touch)
+
+
+def touch_pair_counts_topk(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 customers with the most conversion x session pairs."""
+    return jr.touch_pair_counts_topk(Project(spark, root).journeys)
+
+
+def conversion_repeat_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Days between a customer's consecutive conversions."""
+    return jr.conversion_repeat_intervals(Project(spark, root).stream)
+
+
+def conversion_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered channels of all earlier sessions per credited conversion."""
+    return jr.conversion_paths(Project(spark, root).journeys)
+
+
+def top_conversion_paths(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty most frequent conversion paths."""
+    return jr.top_conversion_paths(jr.conversion_paths(Project(spark, root).journeys))
+
+
+def lookback_linear_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Linear credit over sessions within 30 days before each conversion."""
+    return _lookback_linear(Project(spark, root).journeys_with_lookback(DEFAULT_LOOKBACK_DAYS))
+
+
+def lookback_last_touch(spark: SparkSession, root: str) -> DataFrame:
+    """Last touch within 30 days before each conversion."""
+    return _lookback_last(Project(spark, root).journeys_with_lookback(DEFAULT_LOOKBACK_DAYS))
+
+
+# ---- channel breakdowns -----------------------------------------------------------
+
+def campaign_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, conversions and credit per (source, medium, campaign)."""
+    p = Project(spark, root)
+    return jr.campaign_summary(p.activities, p.last_touch, p.linear)
+
+
+def channel_summary_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sessions, conversions and linear credit per channel (UTC-5 days)."""
+    p = Project(spark, root)
+    return jr.channel_summary_daily(p.activities, p.linear)
+
+
+def landing_page_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, visitors and credit per landing page."""
+    p = Project(spark, root)
+    return jr.landing_page_summary(p.activities, p.linear, p.last_touch)
+
+
+def form_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Conversions, converters and credited conversions per form."""
+    p = Project(spark, root)
+    return jr.form_summary(p.activities, p.first_touch)
+
+
+def assisted_conversions(spark: SparkSession, root: str) -> DataFrame:
+    """Assisted versus last-click conversions per channel."""
+    p = Project(spark, root)
+    return jr.assisted_conversions(p.linear, p.last_touch)
+
+
+def model_channel_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Credit and share per model and channel."""
+    return jr.model_channel_shares(Project(spark, root).credit_tables())
+
+
+def unattributed_conversions(spark: SparkSession, root: str) -> DataFrame:
+    """Conversions without credit, with the reason."""
+    p = Project(spark, root)
+    return jr.unattributed_conversions(p.activities, p.first_touch)
+
+
+def orphan_conversions(spark: SparkSession, root: str) -> DataFrame:
+    """Conversions whose session has no session_started activity."""
+    return jr.orphan_conversions(Project(spark, root).activities)
+
+
+def activity_id_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Session and form activities sharing an activity id."""
+    return jr.activity_id_collisions(Project(spark, root).activities)
+
+
+def visitor_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly first-seen cohorts and their later session activity."""
+    p = Project(spark, root)
+    return jr.visitor_retention_cohorts(p.visitors, p.activities)
+
+
+def first_channel_conversion_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors and conversions by first acquisition channel."""
+    return jr.first_channel_conversion_summary(Project(spark, root).user_summary)
+
+
+def sessions_per_visitor_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors by number of sessions."""
+    return jr.sessions_per_visitor_distribution(Project(spark, root).user_summary)
+
+
+def approx_channel_converters(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct converters per session channel."""
+    p = Project(spark, root)
+    credits = {"approx_linear": p.linear, "approx_last_touch": p.last_touch}
+    from waypoint.plans.marts import approx_channel_converters as approx
+    return approx(p.activities, credits)
+
+
+def revenue_weighted_channel_credit(spark: SparkSession, root: str) -> DataFrame:
+    """Credit times conversion value per model and channel."""
+    p = Project(spark, root)
+    return val.revenue_weighted_credit({"last_touch": p.last_touch, "linear_attribution": p.linear},
+                                       p.journeys, val.conversion_values(p.raw))
+
+
+def gclid_conversion_export(spark: SparkSession, root: str) -> DataFrame:
+    """Paid-click last-touch conversions, also exported as files per conversion date."""
+    p = Project(spark, root)
+    rows = val.gclid_conversions(p.journeys, val.conversion_values(p.raw)).transform(materialize)
+    val.export_by_date(rows, f"{work_dir(spark, 'gclid_export')}/export")
+    return rows
+
+
+def markov_removal_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Channel credit by removal effect in a first-order Markov chain."""
+    return markov.markov_attribution(Project(spark, root).journeys)
+
+
+# ---- quality ----------------------------------------------------------------------
+
+def _published(p: Project) -> dict[str, DataFrame]:
+    stream = p.stream
+    return {"session_activities": stream.filter(F.col("activity") == "session_started"),
+            "form_activities": stream.filter(F.col("activity") == "form_submitted"),
+            "activity_stream": stream, "visitors": p.visitors, "first_touch": p.first_touch,
+            "last_touch": p.last_touch, "linear_attribution": p.linear,
+            "position_based_attribution": p.position_based, "user_summary": p.user_summary}
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The 23 column tests and the credit-sum rule, one row per check."""
+    return checks.quality_report(_published(Project(spark, root)))
+
+
+def unique_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated values in columns declared unique."""
+    return checks.unique_key_violations(_published(Project(spark, root)))
+
+
+def credit_sum_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Conversions whose credit does not sum to one, per model."""
+    return checks.credit_sum_violations(Project(spark, root).credit_tables())
+
+
+def attribution_coverage_check(spark: SparkSession, root: str) -> DataFrame:
+    """Conversions, credit and coverage per model compared with first touch."""
+    return checks.attribution_coverage(Project(spark, root).credit_tables())
+
+
+def full_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build and publish every layer, run the quality report, return relation sizes."""
+    sizes, _report = _full_build(Project(spark, root), work_dir(spark, "full_build"))
+    return sizes
+
+
+# ---- identity from contacts -----------------------------------------------------------
+
+def contact_email_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised and validated contact e-mails; non-valid contacts are quarantined."""
+    p = Project(spark, root)
+    checked = contacts.validate_contacts(p.contacts).transform(materialize)
+    (checked.filter(F.col("status") != "valid")
+     .write.mode("overwrite").parquet(f"{work_dir(spark, 'contact_quarantine')}/quarantine"))
+    return checked.select("contact_id", "email_normalized", "domain", "status")
+
+
+def _persons(p: Project) -> DataFrame:
+    return contacts.people_from_contacts(contacts.validate_contacts(p.contacts), p.visitors)
+
+
+def people_from_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """One person per valid e-mail, matched to the visitors who used it."""
+    return _persons(Project(spark, root))
+
+
+def accounts_from_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts matched to persons by e-mail domain."""
+    p = Project(spark, root)
+    return contacts.accounts_from_contacts(_persons(p), p.crm_accounts)
+
+
+def account_credit_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Linear credit rolled up from visitors to company accounts."""
+    p = Project(spark, root)
+    persons = _persons(p).transform(materialize)
+    accts = contacts.accounts_from_contacts(persons, p.crm_accounts)
+    return contacts.account_credit_rollup(p.linear, persons, accts, p.crm_accounts)
+
+
+def _stitched(p: Project) -> DataFrame:
+    return stitching.stitch(p.visitors, p.raw, contacts.validate_contacts(p.contacts)).transform(materialize)
+
+
+def identity_stitching(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors grouped into persons by shared member id or contact e-mail."""
+    return _stitched(Project(spark, root))
+
+
+def stitched_user_summary(spark: SparkSession, root: str) -> DataFrame:
+    """User summary per stitched person."""
+    p = Project(spark, root)
+    return stitching.stitched_user_summary(p.visitors, p.activities, _stitched(p))
+
+
+def stitched_last_touch(spark: SparkSession, root: str) -> DataFrame:
+    """Last touch across all browsers of a person."""
+    from waypoint.plans.attribution import Journeys, last_touch as lt
+    p = Project(spark, root)
+    persons = _stitched(p)
+    restitched = stitching.restitch_stream(p.activities, persons)
+    credit = lt(Journeys(restitched))
+    anon = (p.activities.filter(F.col("activity") == "form_submitted")
+            .select(F.col("activity_id").alias("conversion_id"), F.col("customer").alias("_anon")))
+    return credit.join(anon, "conversion_id").select(
+        "conversion_id", F.col("customer").alias("person_key"), F.col("_anon").alias("customer"),
+        "session_uid", "source", "medium", "activity_at", "conversion_at", "credit_weight")
+
+
+# ---- incremental ------------------------------------------------------------------------
+
+def daily_intraday_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The daily export with intraday rows for dates that have no daily shard yet."""
+    from waypoint.plans.incremental import MERGED_COLUMNS, merge_intraday
+    from waypoint.sources.events import read_events, table_path
+    daily = read_events(spark, table_path(root, "web_events"), validate=False)
+    intraday = read_events(spark, table_path(root, "web_events_intraday"), validate=False)
+    stored = merge_intraday(daily, intraday, f"{work_dir(spark, 'merged_export')}/events")
+    return stored.select(*MERGED_COLUMNS, "origin")
+
+
+def incremental_clean_events(spark: SparkSession, root: str) -> DataFrame:
+    """Clean events maintained shard by shard with a ledger of finished shards."""
+    from waypoint.plans.incremental import clean_by_shard, read_clean_shards
+    out = f"{work_dir(spark, 'incremental_clean')}/clean_events"
+    clean_by_shard(Project(spark, root).raw, out)
+    return read_clean_shards(spark, out)
+
+
+def incremental_activity_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The activity stream of the daily export, upserted with the merged intraday increment."""
+    from waypoint.plans.incremental import (build_stream_table, merged_export,
+                                            read_stream_table, upsert_activity_stream)
+    from waypoint.sources.events import read_events, table_path
+    daily = read_events(spark, table_path(root, "web_events"), validate=False)
+    intraday = read_events(spark, table_path(root, "web_events_intraday"), validate=False)
+    path = f"{work_dir(spark, 'incremental_stream')}/activity_stream"
+    build_stream_table(daily, path)
+    merged = merged_export(daily, intraday)
+    increment = merged.filter(F.col("origin") == "intraday").drop("origin")
+    upsert_activity_stream(merged.drop("origin"), increment, path)
+    return read_stream_table(spark, path, ["activity_id", "ts", "customer", "activity", "feature_json",
+                                           "activity_occurrence", "activity_repeated_at"])
+
+
+# ---- streaming --------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = work_dir(spark, name)
+    return f"{base}/sink", f"{base}/checkpoint"
+
+
+def _events_stream(spark: SparkSession, root: str):
+    from waypoint.streaming.jobs import event_stream
+    return event_stream(spark, root, file_glob="web_events.parquet")
+
+
+def streaming_clean_events(spark: SparkSession, root: str) -> DataFrame:
+    """Clean events appended continuously from arriving shard files."""
+    from waypoint.streaming.jobs import stream_clean_events
+    sink, ck = _stream_dirs(spark, "streaming_clean_events")
+    stream_clean_events(_events_stream(spark, root), sink, ck)
+    return spark.read.parquet(sink).select(
+        "event_date", "event_timestamp", "event_name", "user_pseudo_id", "ga_session_id", "source",
+        "medium", "campaign", "session_uid")
+
+
+def streaming_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors kept current from the event stream."""
+    from waypoint.streaming.jobs import read_sink, stream_visitors
+    sink, ck = _stream_dirs(spark, "streaming_visitors")
+    stream_visitors(_events_stream(spark, root), sink, ck)
+    return read_sink(spark, sink, ["anon_id", "user_pseudo_id", "first_seen_at", "last_seen_at"])
+
+
+def streaming_session_activities(spark: SparkSession, root: str) -> DataFrame:
+    """Session activities upserted by session key from the stream."""
+    from waypoint.streaming.jobs import read_sink, stream_session_activities
+    sink, ck = _stream_dirs(spark, "streaming_session_activities")
+    stream_session_activities(_events_stream(spark, root), sink, ck)
+    return read_sink(spark, sink, ["activity_id", "ts", "customer", "link", "feature_json"])
+
+
+def streaming_hourly_channel_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Session starts per channel and UTC hour, updated by late rows."""
+    from waypoint.streaming.jobs import read_sink, stream_hourly_channel_sessions
+    sink, ck = _stream_dirs(spark, "streaming_hourly_sessions")
+    stream_hourly_channel_sessions(_events_stream(spark, root), sink, ck)
+    return read_sink(spark, sink, ["window_start", "window_end", "source", "medium", "sessions"])
+
+
+def streaming_last_touch(spark: SparkSession, root: str) -> DataFrame:
+    """Last-touch credit maintained from the stream."""
+    from waypoint.streaming.jobs import read_sink, stream_last_touch
+    base = work_dir(spark, "streaming_last_touch")
+    stream_last_touch(_events_stream(spark, root), f"{base}/sink", f"{base}/store", f"{base}/checkpoint")
+    return read_sink(spark, f"{base}/sink", ["conversion_id", "session_uid", "customer", "source", "medium",
+                                             "campaign", "activity_at", "conversion_at", "credit_weight"])

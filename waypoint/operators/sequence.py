@@ -3,15 +3,22 @@
 A plain ``row_number().over(Window.partitionBy(key).orderBy(...))`` sends
 every row of a key to one task.  Web data always has such keys (a crawler
 cookie can hold a large share of all rows), so the running sums here are
-computed in three steps instead:
-
-1. ``repartitionByRange`` on (key, order...) cuts the sorted rows into
-   contiguous chunks of similar size; a hot key spans many chunks.  The
-   chunk number is pinned by a reliable checkpoint, so a recomputation
-   after a lost executor sees the same chunks.
-2. A window over (key, chunk) computes the running sum inside each chunk.
-3. Per (key, chunk) totals - one row per chunk, so tiny - are summed over
-   the preceding chunks of the key and joined back as an offset.
+computed in chunks:
+
+1. Exact per-key statistics (row count, smallest and largest value of the
+   leading order column) are aggregated map-side.  Keys with more than
+   ``chunk_rows`` rows are *hot*; each hot key's value range is cut into
+   ``ceil(count / chunk_rows)`` equal-width buckets.  Only hot keys are
+   kept, so that table has at most ``total_rows / chunk_rows`` rows - a
+   proven bound - and is broadcast.
+2. Every row gets its chunk: the bucket of its leading order value for a
+   hot key, 0 otherwise.  Chunks are contiguous in the order, and the
+   chunk number is a pure function of the row and exact statistics, so any
+   recomputation (after a lost executor, or in a second branch of a plan)
+   assigns the same chunk.
+3. A window over (key, chunk) computes the running sum inside a chunk;
+   per (key, chunk) totals - one row per chunk - are summed over the
+   preceding chunks of the key and joined back as an offset.
 
 Every window and join in this plan is bounded by a chunk, never by a key.
 """
@@ -22,8 +29,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from waypoint.session import checkpoint_root
+DEFAULT_CHUNK_ROWS = 1_000_000
 
 _CHUNK = "_chunk"
 _LOCAL = "_local_sum"
@@ -34,67 +42,88 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
-def null_safe_join_condition(left: DataFrame, right: DataFrame, names: Sequence[str]) -> Column:
-    cond = None
-    for name in names:
-        c = left[name].eqNullSafe(right[name])
-        cond = c if cond is None else cond & c
-    return cond
+def _numeric(df: DataFrame, name: str) -> Column:
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(F.col(name))
+    return F.col(name).cast("long")
+
+
+_KEY = "_seq_key"
 
 
-def chunk_by_range(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                   partitions: int | None = None) -> DataFrame:
-    """Range-partition on (keys, order) and pin each row's chunk number."""
-    checkpoint_root(df.sparkSession)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *_cols(keys), *_cols(order))
-    return ranged.withColumn(_CHUNK, F.spark_partition_id()).checkpoint(eager=True)
+def assign_chunks(df: DataFrame, keys: Sequence[str], bucket_on: str, descending: bool = False,
+                  chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Add ``_seq_key`` (the key as one struct, NULL fields included) and ``_chunk``.
+
+    Chunks are equal-width buckets of ``bucket_on`` for keys with more than
+    ``chunk_rows`` rows, 0 for every other key.
+    """
+    x = _numeric(df, bucket_on)
+    keyed = df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
+    stats = (keyed.groupBy(_KEY).agg(F.count(F.lit(1)).alias("_n"), F.min(x).alias("_lo"),
+                                     F.max(x).alias("_hi"))
+             .filter(F.col("_n") > chunk_rows)
+             .select(F.col(_KEY).alias("_hot_key"), "_lo", "_hi",
+                     F.ceil(F.col("_n") / F.lit(chunk_rows)).alias("_pieces")))
+    # At most (rows / chunk_rows) hot keys exist, so this side is small by construction.
+    joined = keyed.join(F.broadcast(stats), keyed[_KEY] == stats["_hot_key"], "left")
+    width = F.greatest(F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.col("_pieces")), F.lit(1))
+    offset = (F.col("_hi") - x) if descending else (x - F.col("_lo"))
+    chunk = F.coalesce(F.floor(offset / width), F.lit(0)).cast("long")
+    return joined.withColumn(_CHUNK, chunk).drop("_lo", "_hi", "_pieces", "_hot_key")
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                value: Column | str, out: str, partitions: int | None = None) -> DataFrame:
+                value: Column | str, out: str, bucket_on: str | None = None,
+                descending: bool = False, chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                next_of: str | None = None, next_out: str | None = None) -> DataFrame:
     """Add ``out`` = running sum of ``value`` within ``keys`` in ``order`` (inclusive).
 
     ``order`` must be a total order within a key for the result to be
-    deterministic.  NULL keys form one group, as in a window.
+    deterministic; ``bucket_on`` names its leading column (numeric or
+    timestamp; ``descending`` when the order runs high to low).  NULL keys
+    form one group, as in a window.  With ``next_of``, also add
+    ``next_out`` = that column on the following row of the key (NULL for
+    the last row), found inside the chunk or, at a chunk's end, from the
+    first row of the key's next chunk.
     """
+    bucket_on = bucket_on or (order[0] if isinstance(order[0], str) else None)
+    if bucket_on is None:
+        raise ValueError("bucket_on is required when the leading order item is an expression")
     value = F.col(value) if isinstance(value, str) else value
-    chunked = chunk_by_range(df.withColumn("_value", value), keys, order, partitions)
-    local_window = (Window.partitionBy(*_cols(keys), F.col(_CHUNK)).orderBy(*_cols(order))
-                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = chunked.withColumn(_LOCAL, F.sum("_value").over(local_window))
-
-    totals = chunked.groupBy(*keys, _CHUNK).agg(F.sum("_value").alias("_chunk_total"))
-    before = (Window.partitionBy(*_cols(keys)).orderBy(_CHUNK)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(*keys, _CHUNK, F.coalesce(F.sum("_chunk_total").over(before),
-                                                      F.lit(0)).alias(_OFFSET))
-    offsets = offsets.select(*[F.col(k).alias(f"_o_{k}") for k in keys], F.col(_CHUNK).alias("_o_chunk"),
-                             _OFFSET)
-    cond = F.col(_CHUNK) == F.col("_o_chunk")
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_o_{k}"))
-    joined = local.join(offsets, cond, "inner")
-    return (joined.withColumn(out, (F.col(_LOCAL) + F.col(_OFFSET)).cast("long"))
-            .drop(_LOCAL, _OFFSET, _CHUNK, "_o_chunk", "_value", *[f"_o_{k}" for k in keys]))
+    chunked = assign_chunks(df.withColumn("_value", value), keys, bucket_on, descending, chunk_rows)
+    in_chunk = Window.partitionBy(_KEY, _CHUNK).orderBy(*_cols(order))
+    local = chunked.withColumn(_LOCAL, F.sum("_value").over(
+        in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    aggs = [F.sum("_value").alias("_chunk_total")]
+    if next_of:
+        local = (local.withColumn("_next_in_chunk", F.lead(F.struct(F.col(next_of).alias("v"))).over(in_chunk))
+                 .withColumn("_chunk_first", F.first(F.col(next_of)).over(
+                     in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
+        aggs.append(F.first("_chunk_first").alias("_chunk_first"))
+    # Grouping on the window's own partition keys: no further shuffle of the rows.
+    totals = local.groupBy(_KEY, _CHUNK).agg(*aggs)
+    over_chunks = Window.partitionBy(_KEY).orderBy(_CHUNK)
+    carried = [F.col(_KEY), F.col(_CHUNK),
+               F.coalesce(F.sum("_chunk_total").over(over_chunks.rowsBetween(Window.unboundedPreceding, -1)),
+                          F.lit(0)).alias(_OFFSET)]
+    if next_of:
+        carried.append(F.lead("_chunk_first").over(over_chunks).alias("_next_chunk_first"))
+    offsets = totals.select(*carried)
+    joined = local.join(offsets, [_KEY, _CHUNK], "inner")
+    result = joined.withColumn(out, (F.col(_LOCAL) + F.col(_OFFSET)).cast("long"))
+    if next_of:
+        result = result.withColumn(next_out, F.when(F.col("_next_in_chunk").isNotNull(),
+                                                    F.col("_next_in_chunk.v"))
+                                   .otherwise(F.col("_next_chunk_first")))
+        result = result.drop("_next_in_chunk", "_chunk_first", "_next_chunk_first")
+    return result.drop(_LOCAL, _OFFSET, _CHUNK, _KEY, "_value")
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                out: str = "seq", partitions: int | None = None) -> DataFrame:
-    """1-based row number within ``keys`` by ``order`` (a total order)."""
-    return running_sum(df, keys, order, F.lit(1), out, partitions)
-
-
-def next_in_sequence(numbered: DataFrame, keys: Sequence[str], seq: str,
-                     value: str, out: str) -> DataFrame:
-    """Add ``out`` = ``value`` of the row numbered ``seq + 1`` in the same key (NULL for the last).
-
-    An equi-join on (key, number): every join key is unique, so no task
-    sees more than its share of rows even for a hot key.
-    """
-    nxt = numbered.select(*[F.col(k).alias(f"_n_{k}") for k in keys],
-                          (F.col(seq) - 1).alias("_n_seq"), F.col(value).alias(out))
-    cond = F.col(seq) == F.col("_n_seq")
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_n_{k}"))
-    return numbered.join(nxt, cond, "left").drop("_n_seq", *[f"_n_{k}" for k in keys])
+                out: str = "seq", chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                next_of: str | None = None, next_out: str | None = None) -> DataFrame:
+    """1-based row number within ``keys`` by ``order`` (a total order), optionally with the next value."""
+    return running_sum(df, keys, order, F.lit(1), out, chunk_rows=chunk_rows,
+                       next_of=next_of, next_out=next_out)

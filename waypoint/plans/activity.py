@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from waypoint.functions.features import (ALL_FEATURES, FORM_FEATURES, SESSION_FEATURES,
                                          feature_json, parse_features)
 from waypoint.functions.keys import activity_key
-from waypoint.operators.sequence import next_in_sequence, number_rows
+from waypoint.operators.sequence import DEFAULT_CHUNK_ROWS, number_rows
 
 SESSION_STARTED = "session_started"
 FORM_SUBMITTED = "form_submitted"
@@ -37,7 +37,7 @@ CANONICAL = ("activity_id", "ts", "customer", "activity", "anonymous_customer_id
 TIE_BREAK = ("source", "medium", "campaign", "gclid", "form_id", "page_location", "page_referrer")
 
 
-def to_activity(events: DataFrame, visitors: DataFrame, activity: str, event_name: str,
+def to_activity(events: DataFrame, visitors: DataFrame | None, activity: str, event_name: str,
                 group_keys: Sequence[str], order: Sequence[str],
                 features: Sequence[str]) -> DataFrame:
     """Deduplicate ``event_name`` rows per ``group_keys`` and shape them as activities.
@@ -45,7 +45,9 @@ def to_activity(events: DataFrame, visitors: DataFrame, activity: str, event_nam
     The survivor of each group is the row with the smallest ``order`` tuple
     (NULLs first).  The result keeps the feature fields as plain columns
     next to the canonical ones; occurrence columns are added by
-    :func:`add_occurrences`.
+    :func:`add_occurrences`.  Without ``visitors`` the customer is left
+    NULL, for :func:`lookup_identity` to fill after several feeders are
+    combined (one join instead of one per feeder).
     """
     carried = [c for c in dict.fromkeys([*order, "page_location", *features, "user_pseudo_id"])
                if c not in group_keys]
@@ -53,12 +55,10 @@ def to_activity(events: DataFrame, visitors: DataFrame, activity: str, event_nam
     deduped = (events.filter(F.col("event_name") == event_name)
                .groupBy(*group_keys).agg(survivor)
                .select(*group_keys, *[F.col(f"_s.{c}").alias(c) for c in carried]))
-    ids = visitors.select(F.col("user_pseudo_id").alias("_visitor"), F.col("anon_id").alias("customer"))
-    joined = deduped.join(ids, deduped["user_pseudo_id"] == ids["_visitor"], "left")
-    return joined.select(
+    shaped = deduped.select(
         activity_key("session_uid", "event_timestamp").alias("activity_id"),
         F.col("event_timestamp").alias("ts"),
-        "customer",
+        F.lit(None).cast("string").alias("customer"),
         F.lit(activity).alias("activity"),
         F.col("user_pseudo_id").alias("anonymous_customer_id"),
         F.lit(None).cast("double").alias("revenue_impact"),
@@ -66,34 +66,49 @@ def to_activity(events: DataFrame, visitors: DataFrame, activity: str, event_nam
         feature_json(features).alias("feature_json"),
         *[(F.col(f) if f in features else F.lit(None).cast("string")).alias(f) for f in ALL_FEATURES],
     )
+    return shaped if visitors is None else lookup_identity(shaped, visitors)
 
 
-def session_feeder(events: DataFrame, visitors: DataFrame) -> DataFrame:
+def lookup_identity(activities: DataFrame, visitors: DataFrame) -> DataFrame:
+    """Set ``customer`` to the visitor's anon_id, matched on the cookie (NULL if none)."""
+    ids = visitors.select(F.col("user_pseudo_id").alias("_visitor"), F.col("anon_id").alias("_anon"))
+    joined = activities.join(ids, activities["anonymous_customer_id"] == ids["_visitor"], "left")
+    return (joined.withColumn("customer", F.col("_anon")).drop("_visitor", "_anon")
+            .select(*activities.columns))
+
+
+def session_feeder(events: DataFrame, visitors: DataFrame | None = None) -> DataFrame:
     """The earliest session_start of each session key as a session_started activity."""
     return to_activity(events, visitors, SESSION_STARTED, "session_start",
                        ["session_uid"], ["event_timestamp", *TIE_BREAK], SESSION_FEATURES)
 
 
-def form_feeder(events: DataFrame, visitors: DataFrame) -> DataFrame:
+def form_feeder(events: DataFrame, visitors: DataFrame | None = None) -> DataFrame:
     """One form_submit per (session key, microsecond) as a form_submitted activity."""
     return to_activity(events, visitors, FORM_SUBMITTED, "form_submit",
                        ["session_uid", "event_timestamp"], list(TIE_BREAK), FORM_FEATURES)
 
 
-def add_occurrences(feeders: DataFrame) -> DataFrame:
+def add_occurrences(feeders: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Number each customer's activities of one kind by (ts, session key); add the next time.
 
     NULL customers form one group, as in a window.
     """
-    numbered = number_rows(feeders, ["customer", "activity"], ["ts", "session_uid"],
-                           "activity_occurrence")
-    return next_in_sequence(numbered, ["customer", "activity"], "activity_occurrence", "ts",
-                            "activity_repeated_at")
+    return number_rows(feeders, ["customer", "activity"], ["ts", "session_uid"],
+                       "activity_occurrence", chunk_rows, next_of="ts",
+                       next_out="activity_repeated_at")
 
 
-def activity_stream(*feeders: DataFrame) -> DataFrame:
-    """Union the feeders (duplicates kept) and number occurrences in one pass."""
-    return add_occurrences(reduce(DataFrame.unionByName, feeders))
+def activity_stream(*feeders: DataFrame, visitors: DataFrame | None = None,
+                    chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Union the feeders (duplicates kept), look up identities once, number occurrences in one pass.
+
+    Pass ``visitors`` when the feeders were built without them.
+    """
+    combined = reduce(DataFrame.unionByName, feeders)
+    if visitors is not None:
+        combined = lookup_identity(combined, visitors)
+    return add_occurrences(combined, chunk_rows)
 
 
 def canonical(activities: DataFrame) -> DataFrame:

@@ -20,9 +20,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waypoint.operators.sequence import DEFAULT_CHUNK_ROWS
 from waypoint.operators.temporal import (DEFAULT_BLOCK, INCLUSIVE, STRICT, session_at_rank,
                                          session_timeline, touches_in_range)
 from waypoint.plans.activity import FORM_SUBMITTED, SESSION_STARTED, with_features
+from waypoint.session import materialize
 
 CREDIT_COLUMNS = ("conversion_id", "session_uid", "customer", "source", "medium", "campaign",
                   "activity_at", "conversion_at", "credit_weight")
@@ -46,8 +48,9 @@ class Journeys:
 
     def __init__(self, stream: DataFrame, inclusive: bool = False,
                  lookback_days: float | None = None, block: int = DEFAULT_BLOCK,
-                 partitions: int | None = None):
+                 chunk_rows: int = DEFAULT_CHUNK_ROWS):
         self.block = block
+        self.chunk_rows = chunk_rows
         wide = with_features(stream).filter(F.col("customer").isNotNull())
         sessions = (wide.filter(F.col("activity") == SESSION_STARTED)
                     .select(*SESSION_COLUMNS))
@@ -74,7 +77,7 @@ class Journeys:
                 .alias("probe_ts"),
                 F.concat("conversion_id", F.lit("|lb")).alias("probe_id"),
                 F.lit(STRICT).alias("kind")))
-        ranked, counts = session_timeline(sessions, probes, partitions)
+        ranked, counts = session_timeline(sessions, probes, chunk_rows)
         per_conversion = (counts
                           .withColumn("_cid", F.substring_index("probe_id", "|", 1))
                           .withColumn("_k", F.substring_index("probe_id", "|", -1))
@@ -84,8 +87,8 @@ class Journeys:
                                F.max(F.when(F.col("_k") == "lb", F.col("sessions_before"))).alias("n_window")))
         joined = conversions.join(per_conversion, conversions["conversion_id"] == per_conversion["_cid"],
                                   "inner").drop("_cid")
-        self.sessions = ranked.checkpoint(eager=True)
-        self.conversions = joined.checkpoint(eager=True)
+        self.sessions = ranked.transform(materialize)
+        self.conversions = joined.transform(materialize)
 
     def credited(self) -> DataFrame:
         return self.conversions.filter(F.col("n_before") >= 1)

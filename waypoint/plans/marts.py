@@ -118,3 +118,26 @@ def channel_summary(stream: DataFrame, credits: Mapping[str, DataFrame],
             for m in measures}
     return out.select("source", "medium", "total_sessions",
                       *[F.coalesce(F.col(m), zero[m]).alias(m) for m in measures])
+
+
+def approx_channel_converters(stream: DataFrame, credits: Mapping[str, DataFrame],
+                              rsd: float = 0.01) -> DataFrame:
+    """Session channels with approximate distinct converters (HyperLogLog++ sketches).
+
+    The sketches merge map-side, so the cost per channel stays fixed however
+    many converters it has.  ``credits`` maps an output prefix to a credit table.
+    """
+    wide = with_features(stream).select("activity", "customer", "source", "medium")
+    spine = (wide.filter(F.col("activity") == SESSION_STARTED).groupBy("source", "medium")
+             .agg(F.count(F.lit(1)).cast("long").alias("total_sessions")))
+    conv = (wide.filter(F.col("activity") == FORM_SUBMITTED).groupBy("source", "medium")
+            .agg(F.approx_count_distinct("customer", rsd).cast("double").alias("approx_unique_converters")))
+    out = join_on_channel(spine, conv)
+    measures = ["approx_unique_converters"]
+    for name, credit in credits.items():
+        per = credit.groupBy("source", "medium").agg(
+            F.approx_count_distinct("customer", rsd).cast("double").alias(f"{name}_converters"))
+        out = join_on_channel(out, per)
+        measures.append(f"{name}_converters")
+    return out.select("source", "medium", "total_sessions",
+                      *[F.coalesce(F.col(m), F.lit(0.0)).alias(m) for m in measures])

@@ -20,6 +20,7 @@ from waypoint.plans.activity import (activity_stream, add_occurrences, canonical
                                      session_feeder)
 from waypoint.plans.staging import clean_events
 from waypoint.sources.events import read_accounts, read_contacts, read_events, table_path
+from waypoint.session import materialize
 
 
 class Project:
@@ -62,9 +63,9 @@ class Project:
     @cached_property
     def activities(self) -> DataFrame:
         """Wide stream: canonical columns plus parsed feature columns, materialised."""
-        stream = activity_stream(session_feeder(self.clean, self.visitors),
-                                 form_feeder(self.clean, self.visitors))
-        return stream.checkpoint(eager=True)
+        stream = activity_stream(session_feeder(self.clean), form_feeder(self.clean),
+                                 visitors=self.visitors)
+        return stream.transform(materialize)
 
     @cached_property
     def stream(self) -> DataFrame:

@@ -24,14 +24,35 @@ KEPT_EVENTS = ("session_start", "form_submit", "form_start", "generated_lead", "
 REPORTING_OFFSET_HOURS = -5
 
 
+MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_offset_date(ts, offset_hours: int = 0) -> F.Column:
+    """Calendar date of a timestamp at a fixed UTC offset, whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    shifted = F.unix_micros(ts) + F.lit(offset_hours * MICROS_PER_HOUR)
+    return F.date_from_unix_date(F.floor(shifted / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
 def reporting_date(ts) -> F.Column:
     """Calendar date of a timestamp in the property's fixed UTC-5 reporting zone."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.to_date(ts + F.expr(f"INTERVAL {REPORTING_OFFSET_HOURS} HOURS"))
+    return utc_offset_date(ts, REPORTING_OFFSET_HOURS)
+
+
+def week_start(date) -> F.Column:
+    """Monday of the ISO week holding ``date``."""
+    date = F.col(date) if isinstance(date, str) else date
+    return F.date_sub(date, (F.dayofweek(date) + 5) % 7)
+
 
+def clean_events(raw: DataFrame, event_names: Sequence[str] = KEPT_EVENTS,
+                 carry: Sequence[str] = ()) -> DataFrame:
+    """Keep the listed events, flatten parameters, resolve the channel, add the session key.
 
-def clean_events(raw: DataFrame, event_names: Sequence[str] = KEPT_EVENTS) -> DataFrame:
-    """Keep the listed events, flatten parameters, resolve the channel, add the session key."""
+    ``carry`` names extra input columns to pass through unchanged (after the
+    standard columns), e.g. the raw shard date.
+    """
     kept = raw.filter(F.col("event_name").isin(list(event_names)))
     flat = kept.select(
         F.try_to_date(F.col("event_date"), "yyyyMMdd").alias("event_date"),
@@ -48,5 +69,7 @@ def clean_events(raw: DataFrame, event_names: Sequence[str] = KEPT_EVENTS) -> Da
         resolve_click_id().alias("gclid"),
         F.col("device.category").alias("device_category"),
         F.col("geo.country").alias("country"),
+        *carry,
     )
-    return flat.withColumn("session_uid", session_key("user_pseudo_id", "ga_session_id"))
+    out = flat.withColumn("session_uid", session_key("user_pseudo_id", "ga_session_id"))
+    return out.select(*[c for c in out.columns if c not in carry], *carry)

@@ -2,12 +2,14 @@
 
 Jobs that cut lineage or publish tables write below the folder the cluster
 names in ``spark.checkpoint.dir``.  The library never invents a folder of
-its own on a cluster: if the setting is missing it raises, and only local
-test sessions (see :func:`local_session`) supply one.
+its own on a cluster: if the setting is missing it raises.  Only a
+single-machine (``local[...]``) session without the setting gets a fresh
+scratch folder, since there every task shares one disk.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,8 +24,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        configured = tempfile.mkdtemp(prefix="waypoint-ck-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
@@ -52,3 +56,19 @@ def local_session(master: str = "local[8]", partitions: int = 8,
     if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
+
+    This cuts lineage like a reliable checkpoint, but computes the input
+    once, stores it column-wise and compressed, and gives later scans
+    column pruning, filter pushdown and size statistics for adaptive
+    planning.  Values computed from partition layout (chunk numbers) are
+    pinned by the write, so a recomputation after a lost executor reads the
+    same rows.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

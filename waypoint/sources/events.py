@@ -39,45 +39,37 @@ def _spark_type_text(dt: T.DataType) -> str:
     return dt.simpleString()
 
 
-def _arrow_type_text(at) -> str:
-    import pyarrow as pa
-
-    if pa.types.is_struct(at):
-        return "struct<" + ",".join(
-            f"{at.field(i).name}:{_arrow_type_text(at.field(i).type)}" for i in range(at.num_fields)) + ">"
-    if pa.types.is_list(at) or pa.types.is_large_list(at):
-        return f"array<{_arrow_type_text(at.value_type)}>"
-    if pa.types.is_string(at) or pa.types.is_large_string(at):
-        return "string"
-    if pa.types.is_int64(at):
-        return "bigint"
-    if pa.types.is_int32(at):
-        return "int"
-    if pa.types.is_float64(at):
-        return "double"
-    if pa.types.is_boolean(at):
-        return "boolean"
-    if pa.types.is_timestamp(at):
-        return "timestamp"
-    if pa.types.is_date32(at):
-        return "date"
-    return str(at)
-
-
 def _footer_problems(expected: dict[str, str]):
     """mapInPandas function: one row per file whose footer does not conform."""
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Self-contained: runs in Python workers, which need only pandas and pyarrow.
+        import pyarrow as pa
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
+        def type_text(at) -> str:
+            if pa.types.is_struct(at):
+                return "struct<" + ",".join(
+                    f"{at.field(i).name}:{type_text(at.field(i).type)}" for i in range(at.num_fields)) + ">"
+            if pa.types.is_list(at) or pa.types.is_large_list(at):
+                return f"array<{type_text(at.value_type)}>"
+            names = [(pa.types.is_string, "string"), (pa.types.is_large_string, "string"),
+                     (pa.types.is_int64, "bigint"), (pa.types.is_int32, "int"),
+                     (pa.types.is_float64, "double"), (pa.types.is_boolean, "boolean"),
+                     (pa.types.is_timestamp, "timestamp"), (pa.types.is_date32, "date")]
+            for test, name in names:
+                if test(at):
+                    return name
+            return str(at)
+
         for batch in batches:
             problems = []
             for uri in batch["path"]:
                 fs, inner = pafs.FileSystem.from_uri(uri)
                 with fs.open_input_file(inner) as handle:
                     schema = pq.read_schema(handle)
-                found = {schema.field(i).name: _arrow_type_text(schema.field(i).type)
+                found = {schema.field(i).name: type_text(schema.field(i).type)
                          for i in range(len(schema.names))}
                 for name, text in expected.items():
                     if name not in found:
