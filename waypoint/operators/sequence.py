@@ -75,7 +75,7 @@ def assign_chunks(df: DataFrame, keys: Sequence[str], bucket_on: str, descending
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                value: Column | str, out: str, bucket_on: str | None = None,
+                value: Column | str | dict, out: str | None, bucket_on: str | None = None,
                 descending: bool = False, chunk_rows: int = DEFAULT_CHUNK_ROWS,
                 next_of: str | None = None, next_out: str | None = None) -> DataFrame:
     """Add ``out`` = running sum of ``value`` within ``keys`` in ``order`` (inclusive).
@@ -83,7 +83,9 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     ``order`` must be a total order within a key for the result to be
     deterministic; ``bucket_on`` names its leading column (numeric or
     timestamp; ``descending`` when the order runs high to low).  NULL keys
-    form one group, as in a window.  With ``next_of``, also add
+    form one group, as in a window.  ``value`` may be a mapping of output
+    name to column to compute several running sums in the same pass
+    (``out`` is then ignored).  With ``next_of``, also add
     ``next_out`` = that column on the following row of the key (NULL for
     the last row), found inside the chunk or, at a chunk's end, from the
     first row of the key's next chunk.
@@ -91,12 +93,17 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     bucket_on = bucket_on or (order[0] if isinstance(order[0], str) else None)
     if bucket_on is None:
         raise ValueError("bucket_on is required when the leading order item is an expression")
-    value = F.col(value) if isinstance(value, str) else value
-    chunked = assign_chunks(df.withColumn("_value", value), keys, bucket_on, descending, chunk_rows)
+    sums = dict(value) if isinstance(value, dict) else {out: value}
+    staged = df
+    for i, (name, col) in enumerate(sums.items()):
+        staged = staged.withColumn(f"_value{i}", F.col(col) if isinstance(col, str) else col)
+    chunked = assign_chunks(staged, keys, bucket_on, descending, chunk_rows)
     in_chunk = Window.partitionBy(_KEY, _CHUNK).orderBy(*_cols(order))
-    local = chunked.withColumn(_LOCAL, F.sum("_value").over(
-        in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    aggs = [F.sum("_value").alias("_chunk_total")]
+    upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = chunked
+    for i in range(len(sums)):
+        local = local.withColumn(f"{_LOCAL}{i}", F.sum(f"_value{i}").over(upto))
+    aggs = [F.sum(f"_value{i}").alias(f"_chunk_total{i}") for i in range(len(sums))]
     if next_of:
         local = (local.withColumn("_next_in_chunk", F.lead(F.struct(F.col(next_of).alias("v"))).over(in_chunk))
                  .withColumn("_chunk_first", F.first(F.col(next_of)).over(
@@ -105,20 +112,24 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     # Grouping on the window's own partition keys: no further shuffle of the rows.
     totals = local.groupBy(_KEY, _CHUNK).agg(*aggs)
     over_chunks = Window.partitionBy(_KEY).orderBy(_CHUNK)
-    carried = [F.col(_KEY), F.col(_CHUNK),
-               F.coalesce(F.sum("_chunk_total").over(over_chunks.rowsBetween(Window.unboundedPreceding, -1)),
-                          F.lit(0)).alias(_OFFSET)]
+    preceding = over_chunks.rowsBetween(Window.unboundedPreceding, -1)
+    carried = [F.col(_KEY), F.col(_CHUNK)] + [
+        F.coalesce(F.sum(f"_chunk_total{i}").over(preceding), F.lit(0)).alias(f"{_OFFSET}{i}")
+        for i in range(len(sums))]
     if next_of:
         carried.append(F.lead("_chunk_first").over(over_chunks).alias("_next_chunk_first"))
     offsets = totals.select(*carried)
     joined = local.join(offsets, [_KEY, _CHUNK], "inner")
-    result = joined.withColumn(out, (F.col(_LOCAL) + F.col(_OFFSET)).cast("long"))
+    result = joined
+    for i, name in enumerate(sums):
+        result = result.withColumn(name, (F.col(f"{_LOCAL}{i}") + F.col(f"{_OFFSET}{i}")).cast("long"))
     if next_of:
         result = result.withColumn(next_out, F.when(F.col("_next_in_chunk").isNotNull(),
                                                     F.col("_next_in_chunk.v"))
                                    .otherwise(F.col("_next_chunk_first")))
         result = result.drop("_next_in_chunk", "_chunk_first", "_next_chunk_first")
-    return result.drop(_LOCAL, _OFFSET, _CHUNK, _KEY, "_value")
+    internal = [c for i in range(len(sums)) for c in (f"{_LOCAL}{i}", f"{_OFFSET}{i}", f"_value{i}")]
+    return result.drop(_CHUNK, _KEY, *internal)
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
@@ -127,3 +138,17 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     """1-based row number within ``keys`` by ``order`` (a total order), optionally with the next value."""
     return running_sum(df, keys, order, F.lit(1), out, chunk_rows=chunk_rows,
                        next_of=next_of, next_out=next_out)
+
+
+def next_in_sequence(numbered: DataFrame, keys: Sequence[str], seq: str, value: str,
+                     out: str) -> DataFrame:
+    """Add ``out`` = ``value`` of the row numbered ``seq + 1`` in the same key (NULL for the last).
+
+    An equi-join on (key as one struct, number): every join key is unique,
+    so no task sees more than its share of rows even for a hot key.
+    """
+    keyed = numbered.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
+    nxt = keyed.select(F.col(_KEY).alias("_n_key"), (F.col(seq) - 1).alias("_n_seq"),
+                       F.col(value).alias(out))
+    joined = keyed.join(nxt, (keyed[_KEY] == nxt["_n_key"]) & (keyed[seq] == nxt["_n_seq"]), "left")
+    return joined.drop(_KEY, "_n_key", "_n_seq")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from waypoint.functions.features import (ALL_FEATURES, FORM_FEATURES, SESSION_FEATURES,
                                          feature_json, parse_features)
 from waypoint.functions.keys import activity_key
-from waypoint.operators.sequence import DEFAULT_CHUNK_ROWS, number_rows
+from waypoint.operators.sequence import DEFAULT_CHUNK_ROWS, next_in_sequence, running_sum
 
 SESSION_STARTED = "session_started"
 FORM_SUBMITTED = "form_submitted"
@@ -89,14 +89,40 @@ def form_feeder(events: DataFrame, visitors: DataFrame | None = None) -> DataFra
                        ["session_uid", "event_timestamp"], list(TIE_BREAK), FORM_FEATURES)
 
 
-def add_occurrences(feeders: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+# Order of activity kinds at one microsecond in a customer's timeline: a conversion sorts
+# before a session that starts at the same instant, which is therefore not "before" it.
+TIMELINE_KINDS = (FORM_SUBMITTED, SESSION_STARTED)
+
+
+def add_occurrences(feeders: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                    kinds=TIMELINE_KINDS) -> DataFrame:
     """Number each customer's activities of one kind by (ts, session key); add the next time.
 
-    NULL customers form one group, as in a window.
+    One chunked pass over each customer's timeline (all kinds together,
+    ordered by ts, kind, session key) yields a running count per kind: a
+    row's own count is its occurrence number, and a conversion's count of
+    sessions is ``sessions_before``, the number of the customer's sessions
+    strictly earlier - what every attribution model needs.  NULL customers
+    form one group, as in a window.
     """
-    return number_rows(feeders, ["customer", "activity"], ["ts", "session_uid"],
-                       "activity_occurrence", chunk_rows, next_of="ts",
-                       next_out="activity_repeated_at")
+    kind = F.lit(len(kinds))
+    for i, name in reversed(list(enumerate(kinds))):
+        kind = F.when(F.col("activity") == name, F.lit(i)).otherwise(kind)
+    staged = feeders.withColumn("_kind", kind)
+    sums = {f"_upto{i}": (F.col("activity") == name).cast("int") for i, name in enumerate(kinds)}
+    counted = running_sum(staged, ["customer"], ["ts", "_kind", "session_uid"], sums, None,
+                          chunk_rows=chunk_rows)
+    occurrence = F.lit(None).cast("long")
+    for i, name in enumerate(kinds):
+        occurrence = F.when(F.col("activity") == name, F.col(f"_upto{i}")).otherwise(occurrence)
+    session_count = f"_upto{kinds.index(SESSION_STARTED)}" if SESSION_STARTED in kinds else None
+    numbered = counted.withColumn("activity_occurrence", occurrence)
+    numbered = numbered.withColumn(
+        "sessions_before", F.when(F.col("activity") == FORM_SUBMITTED, F.col(session_count))
+        if session_count else F.lit(None).cast("long"))
+    numbered = numbered.drop("_kind", *sums)
+    return next_in_sequence(numbered, ["customer", "activity"], "activity_occurrence", "ts",
+                            "activity_repeated_at")
 
 
 def activity_stream(*feeders: DataFrame, visitors: DataFrame | None = None,

@@ -61,6 +61,45 @@ class Journeys:
                                F.col("activity_repeated_at").alias("next_conversion_at"),
                                *[F.col(c).alias(f"conv_{c}") for c in
                                  ("session_uid", "source", "medium", "campaign", "gclid", "form_id")]))
+        if "sessions_before" in wide.columns:
+            self._from_stream(wide, sessions, conversions, inclusive, lookback_days)
+        else:
+            self._from_timeline(sessions, conversions, inclusive, lookback_days)
+
+    def _from_stream(self, wide, sessions, conversions, inclusive, lookback_days):
+        """Ranks and strict counts come with the stream (one pass built them); add the rest."""
+        ranked = (wide.filter(F.col("activity") == SESSION_STARTED)
+                  .select(*SESSION_COLUMNS, F.col("activity_occurrence").alias("rank")))
+        conv = conversions.join(
+            wide.filter(F.col("activity") == FORM_SUBMITTED)
+            .select(F.col("activity_id").alias("conversion_id"), F.col("sessions_before").alias("n_before")),
+            "conversion_id")
+        if inclusive:
+            same = ranked.groupBy("customer", F.col("ts").alias("conversion_at")).agg(
+                F.count(F.lit(1)).alias("_same"))
+            conv = (conv.join(same, ["customer", "conversion_at"], "left")
+                    .withColumn("n_upto", F.col("n_before") + F.coalesce("_same", F.lit(0))).drop("_same"))
+        else:
+            conv = conv.withColumn("n_upto", F.lit(None).cast("long"))
+        if lookback_days is not None:
+            _, counts = session_timeline(sessions, self._lookback_probes(conversions, lookback_days),
+                                         self.chunk_rows)
+            conv = conv.join(counts.select(F.col("probe_id").alias("conversion_id"),
+                                           F.col("sessions_before").alias("n_window")), "conversion_id")
+        else:
+            conv = conv.withColumn("n_window", F.lit(None).cast("long"))
+        self.sessions = ranked
+        self.conversions = conv
+
+    @staticmethod
+    def _lookback_probes(conversions, lookback_days):
+        micros = int(round(lookback_days * MICROS_PER_DAY))
+        return conversions.select(
+            "customer", F.timestamp_micros(F.unix_micros("conversion_at") - F.lit(micros)).alias("probe_ts"),
+            F.col("conversion_id").alias("probe_id"), F.lit(STRICT).alias("kind"))
+
+    def _from_timeline(self, sessions, conversions, inclusive, lookback_days):
+        """Rank sessions and count sessions before each probe in one timeline pass."""
         probe = conversions.select("customer", "conversion_id", "conversion_at")
         probes = probe.select("customer", F.col("conversion_at").alias("probe_ts"),
                               F.concat("conversion_id", F.lit("|lt")).alias("probe_id"),
@@ -71,13 +110,9 @@ class Journeys:
                 F.concat("conversion_id", F.lit("|le")).alias("probe_id"),
                 F.lit(INCLUSIVE).alias("kind")))
         if lookback_days is not None:
-            micros = int(round(lookback_days * MICROS_PER_DAY))
-            probes = probes.unionByName(probe.select(
-                "customer", F.timestamp_micros(F.unix_micros("conversion_at") - F.lit(micros))
-                .alias("probe_ts"),
-                F.concat("conversion_id", F.lit("|lb")).alias("probe_id"),
-                F.lit(STRICT).alias("kind")))
-        ranked, counts = session_timeline(sessions, probes, chunk_rows)
+            probes = probes.unionByName(self._lookback_probes(probe, lookback_days).withColumn(
+                "probe_id", F.concat("probe_id", F.lit("|lb"))))
+        ranked, counts = session_timeline(sessions, probes, self.chunk_rows)
         per_conversion = (counts
                           .withColumn("_cid", F.substring_index("probe_id", "|", 1))
                           .withColumn("_k", F.substring_index("probe_id", "|", -1))

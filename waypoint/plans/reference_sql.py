@@ -192,6 +192,175 @@ left join m_ln on s.source is not distinct from m_ln.source and s.medium is not
 left join m_pb on s.source is not distinct from m_pb.source and s.medium is not distinct from m_pb.medium
 """
 
+_CLEAN = f"with clean as ({CLEAN_EVENTS_SQL})"
+
+DAILY_ACTIVE_VISITORS_SQL = f"""{_CLEAN}
+select event_date, count(distinct user_pseudo_id)::bigint as visitors,
+       count(distinct session_uid)::bigint as sessions, count(*)::bigint as events
+from clean group by event_date"""
+
+DEVICE_COUNTRY_SUMMARY_SQL = f"""{_CLEAN}
+select device_category, country,
+       count(*) filter (where event_name = 'session_start')::bigint as session_starts,
+       count(*) filter (where event_name = 'form_submit')::bigint as form_submits,
+       count(distinct user_pseudo_id)::bigint as visitors
+from clean group by all"""
+
+DUPLICATE_SESSION_STARTS_SQL = f"""{_CLEAN}
+select session_uid, count(*)::bigint as starts, count(distinct event_timestamp)::bigint as distinct_times,
+       (epoch_us(max(event_timestamp)) - epoch_us(min(event_timestamp))) / 1e6 as spread_seconds
+from clean where event_name = 'session_start' group by session_uid having count(*) > 1"""
+
+LATE_ARRIVALS_BY_DAY_SQL = """
+with dated as (
+    select event_date, cast(try_strptime(event_date, '%Y%m%d') as date) as shard,
+           cast(make_timestamp(event_timestamp) - interval 5 hours as date) as own
+    from web_events
+)
+select event_date,
+       (case when date_diff('day', own, shard) < 0 then -1
+             when date_diff('day', own, shard) > 3 then 4
+             else date_diff('day', own, shard) end)::int as lag_days,
+       count(*)::bigint as num_rows
+from dated where shard is not null group by all"""
+
+EVENT_PARAMS_LONG_SQL = """
+select event_date, event_timestamp, event_name, user_pseudo_id, (pos - 1)::int as position,
+       event_params[pos].key as param_key, event_params[pos].value.string_value as string_value,
+       event_params[pos].value.int_value as int_value, event_params[pos].value.double_value as double_value
+from web_events, range(1, coalesce(len(event_params), 0) + 1) as t(pos)"""
+
+DUPLICATE_RAW_EVENTS_SQL = """
+with copies as (
+    select event_date, count(*) as n from web_events
+    group by event_date, event_timestamp, event_name, user_pseudo_id, user_id, event_params,
+             event_value_in_usd, session_traffic_source_last_click, collected_traffic_source,
+             traffic_source, device, geo
+)
+select event_date, sum(n)::bigint as num_rows, count(*)::bigint as distinct_rows,
+       (sum(n) - count(*))::bigint as extra_copies
+from copies group by event_date"""
+
+CHANNEL_RESOLUTION_TIERS_SQL = """
+with kept as (
+    select case
+        when session_traffic_source_last_click.source is not null
+             and session_traffic_source_last_click.source <> '(not set)' then 'last_click'
+        when collected_traffic_source.manual_source is not null then 'collected'
+        when list_filter(event_params, lambda p: p.key = 'source')[1].value.string_value is not null then 'param'
+        else 'none' end as tier
+    from web_events
+    where event_name in ('session_start', 'form_submit', 'form_start', 'generated_lead', 'file_download')
+)
+select tier, count(*)::bigint as num_events, count(*) / sum(count(*)) over () as share
+from kept group by tier"""
+
+ACTIVITY_ID_COLLISIONS_SQL = f"""with {_FEEDERS}
+select s.session_uid, s.ts, s.customer from session_rows s
+where exists (select 1 from form_rows f where f.session_uid is not distinct from s.session_uid and f.ts = s.ts)"""
+
+ORPHAN_CONVERSIONS_SQL = f"""with {_FEEDERS}
+select f.session_uid, f.ts, f.customer, f.source, f.medium from form_rows f
+where f.session_uid is null
+   or not exists (select 1 from session_rows s where s.session_uid = f.session_uid)"""
+
+UNATTRIBUTED_CONVERSIONS_SQL = f"""with {_PAIRS}
+select f.session_uid, f.ts as conversion_at, f.customer, f.source, f.medium,
+       case when f.customer is null then 'no_customer' else 'no_prior_session' end as reason
+from wide f
+where f.activity = 'form_submitted'
+  and not exists (select 1 from pairs p where p.conversion_id = f.activity_id)"""
+
+PATH_LENGTH_DISTRIBUTION_SQL = f"""with {_FEEDERS},
+counts as (
+    select c.activity_id, (select count(*) from wide s where s.activity = 'session_started'
+                           and s.customer = c.customer and s.ts < c.ts) as touches
+    from wide c where c.activity = 'form_submitted' and c.customer is not null
+)
+select touches::bigint as touches, count(*)::bigint as conversions, count(*) / sum(count(*)) over () as share
+from counts group by touches"""
+
+FORM_SUMMARY_SQL = f"""with {_PAIRS}
+select f.form_id, count(*)::bigint as conversions, count(distinct f.customer)::bigint as converters,
+       count(*) filter (where exists (select 1 from pairs p where p.conversion_id = f.activity_id))::bigint as credited
+from wide f where f.activity = 'form_submitted' group by f.form_id"""
+
+MODEL_CHANNEL_SHARES_SQL = f"""with {_MODELS},
+allc as (
+    select 'first_touch' as model, * from ft union all select 'last_touch', * from lt
+    union all select 'linear_attribution', * from ln union all select 'position_based_attribution', * from pb
+), per as (
+    select model, source, medium, sum(credit_weight) as credit, count(distinct conversion_id)::bigint as conversions
+    from allc group by all
+)
+select model, source, medium, credit, credit / sum(credit) over (partition by model) as share, conversions
+from per"""
+
+CREDIT_SUM_VIOLATIONS_SQL = f"""with {_MODELS},
+allc as (
+    select 'first_touch' as model, * from ft union all select 'last_touch', * from lt
+    union all select 'linear_attribution', * from ln union all select 'position_based_attribution', * from pb
+)
+select model, conversion_id, sum(credit_weight) as weight_sum, count(*)::bigint as touches
+from allc group by all having abs(sum(credit_weight) - 1.0) > 1e-9"""
+
+FIRST_EVER_SESSION_SQL = f"""with {_FEEDERS},
+firsts as (
+    select customer, session_uid, source, medium, ts from (
+        select *, row_number() over (partition by customer order by ts, session_uid) as rn
+        from wide where activity = 'session_started' and customer is not null) where rn = 1
+)
+select c.customer, c.ts as conversion_at, f.session_uid, f.source, f.medium, f.ts as activity_at,
+       f.ts < c.ts as is_before
+from wide c join firsts f on c.customer = f.customer
+where c.activity = 'form_submitted'"""
+
+LAST_EVER_SESSION_SQL = f"""with {_FEEDERS}
+select customer, session_uid, source, medium, campaign, ts as activity_at from (
+    select *, row_number() over (partition by customer order by ts desc, session_uid desc) as rn
+    from wide where activity = 'session_started' and customer is not null) where rn = 1"""
+
+SESSIONS_BEFORE_CONVERSION_SQL = f"""with {_FEEDERS}
+select c.customer, c.ts as conversion_at, c.session_uid,
+       (select count(*) from wide s where s.activity = 'session_started' and s.customer = c.customer
+          and s.ts < c.ts)::bigint as sessions_before,
+       (select min(s.ts) from wide s where s.activity = 'session_started' and s.customer = c.customer
+          and s.ts < c.ts) as first_session_at
+from wide c where c.activity = 'form_submitted'"""
+
+SESSIONS_AFTER_CONVERSION_SQL = f"""with {_FEEDERS}
+select c.customer, c.ts as conversion_at, c.session_uid,
+       (select count(*) from wide s where s.activity = 'session_started' and s.customer = c.customer
+          and s.ts > c.ts)::bigint as sessions_after,
+       (select count(*) from wide s where s.activity = 'form_submitted' and s.customer = c.customer
+          and s.ts > c.ts)::bigint as conversions_after
+from wide c where c.activity = 'form_submitted' and c.customer is not null"""
+
+CONVERSION_REPEAT_INTERVALS_SQL = f"""with {_FEEDERS}
+select least(activity_occurrence, 5)::bigint as occurrence,
+       floor((epoch_us(activity_repeated_at) - epoch_us(ts)) / 1e6 / 86400)::bigint as gap_days,
+       count(*)::bigint as conversions, count(distinct customer)::bigint as customers
+from wide where activity = 'form_submitted' and customer is not null and activity_repeated_at is not null
+group by all"""
+
+TIME_TO_CONVERT_SQL = f"""with {_PAIRS}
+select floor((epoch_us(conversion_at) - epoch_us(activity_at)) / 1e6 / 86400)::bigint as days,
+       count(*)::bigint as conversions, avg(touches::double) as avg_touches
+from pairs where position = 1 group by all"""
+
+ASSISTED_CONVERSIONS_SQL = f"""with {_PAIRS},
+sets as (select distinct conversion_id, source, medium from pairs),
+lasts as (select conversion_id, source as ls, medium as lm from pairs where position = touches),
+flagged as (
+    select s.source, s.medium, (s.source is not distinct from l.ls and s.medium is not distinct from l.lm) as is_last
+    from sets s join lasts l using (conversion_id)
+)
+select source, medium, count(*) filter (where not is_last)::bigint as assisted,
+       count(*) filter (where is_last)::bigint as last_click,
+       case when count(*) filter (where is_last) > 0
+            then count(*) filter (where not is_last) / count(*) filter (where is_last) end as assist_ratio
+from flagged group by all"""
+
 REFERENCE_SQL = {
     "clean_events": CLEAN_EVENTS_SQL,
     "visitors": VISITORS_SQL,
@@ -204,4 +373,25 @@ REFERENCE_SQL = {
     "position_based_attribution": POSITION_BASED_ATTRIBUTION_SQL,
     "user_summary": USER_SUMMARY_SQL,
     "channel_summary": CHANNEL_SUMMARY_SQL,
+    "daily_active_visitors": DAILY_ACTIVE_VISITORS_SQL,
+    "device_country_summary": DEVICE_COUNTRY_SUMMARY_SQL,
+    "duplicate_session_starts": DUPLICATE_SESSION_STARTS_SQL,
+    "late_arrivals_by_day": LATE_ARRIVALS_BY_DAY_SQL,
+    "event_params_long": EVENT_PARAMS_LONG_SQL,
+    "duplicate_raw_events": DUPLICATE_RAW_EVENTS_SQL,
+    "channel_resolution_tiers": CHANNEL_RESOLUTION_TIERS_SQL,
+    "activity_id_collisions": ACTIVITY_ID_COLLISIONS_SQL,
+    "orphan_conversions": ORPHAN_CONVERSIONS_SQL,
+    "unattributed_conversions": UNATTRIBUTED_CONVERSIONS_SQL,
+    "path_length_distribution": PATH_LENGTH_DISTRIBUTION_SQL,
+    "form_summary": FORM_SUMMARY_SQL,
+    "model_channel_shares": MODEL_CHANNEL_SHARES_SQL,
+    "credit_sum_violations": CREDIT_SUM_VIOLATIONS_SQL,
+    "first_ever_session": FIRST_EVER_SESSION_SQL,
+    "last_ever_session": LAST_EVER_SESSION_SQL,
+    "sessions_before_conversion": SESSIONS_BEFORE_CONVERSION_SQL,
+    "sessions_after_conversion": SESSIONS_AFTER_CONVERSION_SQL,
+    "conversion_repeat_intervals": CONVERSION_REPEAT_INTERVALS_SQL,
+    "time_to_convert": TIME_TO_CONVERT_SQL,
+    "assisted_conversions": ASSISTED_CONVERSIONS_SQL,
 }
