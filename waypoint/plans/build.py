@@ -32,8 +32,9 @@ ORDER = ("clean_events", "session_activities", "form_activities", "activity_stre
 def build_relations(p: Project) -> dict[str, DataFrame]:
     return {
         "clean_events": p.clean,
-        "session_activities": p.session_activities(),
-        "form_activities": p.form_activities(),
+        # Each feeder's rows and occurrence numbers are exactly its kind's rows of the stream.
+        "session_activities": p.stream.filter(F.col("activity") == "session_started"),
+        "form_activities": p.stream.filter(F.col("activity") == "form_submitted"),
         "activity_stream": p.stream,
         "visitors": p.visitors,
         "people": identity.people(p.spark),

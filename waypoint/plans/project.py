@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waypoint.operators.sequence import DEFAULT_CHUNK_ROWS
 from waypoint.plans import attribution as attr
 from waypoint.plans import identity, marts
 from waypoint.plans.activity import (activity_stream, add_occurrences, canonical, form_feeder,
@@ -27,7 +28,9 @@ class Project:
     """All layers of the attribution project over one folder of input tables."""
 
     def __init__(self, spark: SparkSession, root: str, events_table: str = "web_events",
-                 validate_schema: bool = False, raw: DataFrame | None = None):
+                 validate_schema: bool = False, raw: DataFrame | None = None,
+                 chunk_rows: int = DEFAULT_CHUNK_ROWS):
+        self.chunk_rows = chunk_rows
         self.spark = spark
         self.root = root
         self.events_table = events_table
@@ -64,7 +67,7 @@ class Project:
     def activities(self) -> DataFrame:
         """Wide stream: canonical columns plus parsed feature columns, materialised."""
         stream = activity_stream(session_feeder(self.clean), form_feeder(self.clean),
-                                 visitors=self.visitors)
+                                 visitors=self.visitors, chunk_rows=self.chunk_rows)
         return stream.transform(materialize)
 
     @cached_property
@@ -72,10 +75,10 @@ class Project:
         return canonical(self.activities)
 
     def session_activities(self) -> DataFrame:
-        return canonical(add_occurrences(session_feeder(self.clean, self.visitors)))
+        return canonical(add_occurrences(session_feeder(self.clean, self.visitors), self.chunk_rows))
 
     def form_activities(self) -> DataFrame:
-        return canonical(add_occurrences(form_feeder(self.clean, self.visitors)))
+        return canonical(add_occurrences(form_feeder(self.clean, self.visitors), self.chunk_rows))
 
     def sessions(self) -> DataFrame:
         return self.activities.filter(F.col("activity") == "session_started")
@@ -86,10 +89,10 @@ class Project:
     # ---- attribution ----------------------------------------------------
     @cached_property
     def journeys(self) -> attr.Journeys:
-        return attr.Journeys(self.activities, inclusive=True)
+        return attr.Journeys(self.activities, inclusive=True, chunk_rows=self.chunk_rows)
 
     def journeys_with_lookback(self, days: float) -> attr.Journeys:
-        return attr.Journeys(self.activities, lookback_days=days)
+        return attr.Journeys(self.activities, lookback_days=days, chunk_rows=self.chunk_rows)
 
     @cached_property
     def first_touch(self) -> DataFrame:
