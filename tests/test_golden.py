@@ -161,3 +161,16 @@ def test_empty_input_keeps_schemas(spark):
         assert df.count() == 0
     assert p.linear.columns == list(attr.CREDIT_COLUMNS)
     assert dict(p.linear.dtypes)["credit_weight"] == "double"
+
+
+def test_shapley_splits_each_conversion_over_its_distinct_channels(spark):
+    from waypoint.plans.shapley import shapley_channels
+
+    rows = [event("U", 1, "session_start", 1, "google", "cpc"),
+            event("U", 2, "session_start", 2, "google", "cpc"),
+            event("U", 3, "session_start", 3, "news", "email"),
+            event("U", 5, "form_submit", 3, "news", "email"),
+            event("U", 7, "session_start", 4, "bing", "cpc")]
+    p = Project(spark, "unused", raw=frame(spark, rows))
+    got = {r["channel"]: (r["shapley_credit"], r["journeys"]) for r in shapley_channels(p.journeys).collect()}
+    assert got == {"google / cpc": (0.5, 1), "news / email": (0.5, 1), "bing / cpc": (0.0, 1)}

@@ -537,3 +537,9 @@ def streaming_last_touch(spark: SparkSession, root: str) -> DataFrame:
     stream_last_touch(_events_stream(spark, root), f"{base}/sink", f"{base}/store", f"{base}/checkpoint")
     return read_sink(spark, f"{base}/sink", ["conversion_id", "session_uid", "customer", "source", "medium",
                                              "campaign", "activity_at", "conversion_at", "credit_weight"])
+
+
+def shapley_channel_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Shapley credit per channel label over converting journeys' channel sets, with reach."""
+    from waypoint.plans.shapley import shapley_channels
+    return shapley_channels(Project(spark, root).journeys)
