@@ -15,7 +15,7 @@ any point without losing or repeating rows:
   with the batch attribution operators, so a late session revises credit
   already emitted.
 
-No watermark drops late rows: the contracts count every row, however late.
+No watermark drops late rows: every row counts in its own window or key, however late.
 """
 
 from __future__ import annotations
