@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -58,7 +58,7 @@ def local_session(master: str = "local[8]", partitions: int = 8,
     return spark
 
 
-def materialize(df, name: str = "stage"):
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
 
     This cuts lineage like a reliable checkpoint, but computes the input
@@ -68,7 +68,18 @@ def materialize(df, name: str = "stage"):
     pinned by the write, so a recomputation after a lost executor reads the
     same rows.
     """
+    return write_stage(df, name)[0]
+
+
+def write_stage(df: DataFrame, name: str = "stage") -> tuple[DataFrame, str]:
+    """As :func:`materialize`, with the folder's path, for :func:`drop_stage`."""
     spark = df.sparkSession
     path = work_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def drop_stage(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`write_stage` made in this run, once nothing reads it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
