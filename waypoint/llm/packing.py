@@ -20,6 +20,7 @@ import math
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -100,13 +101,13 @@ class RunTokens:
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[int, int] = {}
-        self.ids, self.begin, self.count = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.keys, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int32)  # in the order of the keys
+        self.ids, self.begin, self.count = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def _tokenise(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, keys: list[int], words: list[str], plain: np.ndarray) -> None:
+    def _learn(self, keys: np.ndarray, words: list[str], plain: np.ndarray) -> None:
         """Plain runs are one word each, so many go into one text and part at their last tokens."""
         order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
         n_plain = int(plain.sum())
@@ -115,39 +116,46 @@ class RunTokens:
         found += self._tokenise([words[i] for i in order[n_plain:]])
         ids = np.concatenate(found)
         ends = np.flatnonzero(self.last[ids[:sum(map(len, found[:len(groups)]))]]) + 1
-        count = np.concatenate([np.diff(ends, prepend=0), [len(x) for x in found[len(groups):]]]).astype(np.int64)
+        count = np.concatenate([np.diff(ends, prepend=0), [len(x) for x in found[len(groups):]]]).astype(np.int32)
         if len(count) != len(words):
             raise ValueError("the tokenizer does not end each word with a </w> token")
         self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(count) - count])
         self.count = np.concatenate([self.count, count])
         self.ids = np.concatenate([self.ids, ids])
-        at = len(self.number)
-        self.number.update((keys[i], at + n) for n, i in enumerate(order.tolist()))
+        number = np.empty(len(keys), np.int32)
+        number[order] = np.arange(len(self.keys), len(self.keys) + len(keys))
+        place = np.searchsorted(self.keys, keys)
+        self.keys, self.number = np.insert(self.keys, place, keys), np.insert(self.number, place, number)
 
     def encode(self, block: list[bytes]) -> list[np.ndarray]:
         """uint32 ids of each text."""
-        if len(self.number) > KNOWN_RUNS:
+        if len(self.keys) > KNOWN_RUNS:
             self._forget()
         data, starts = joined(block)
         data = _LOWER[data]
         begin, end, kind = runs(data)
         if not len(begin):
             return [np.zeros(0, np.uint32) for _ in block]
-        distinct, first, which = np.unique(run_keys(data, begin, end), return_index=True, return_inverse=True)
-        keys = distinct.tolist()
-        new = np.array([i for i, k in enumerate(keys) if k not in self.number], np.int64)
+        keys, first, which = np.unique(run_keys(data, begin, end), return_index=True, return_inverse=True)
+        place = np.searchsorted(self.keys, keys)
+        new = np.flatnonzero(np.append(self.keys, ~keys[-1:])[place] != keys)
         if len(new):
             spans = list(zip(begin[first[new]].tolist(), end[first[new]].tolist(), strict=True))
-            self._learn([keys[i] for i in new.tolist()],
-                        [data[a:b].tobytes().decode("utf-8", "replace") for a, b in spans],
+            self._learn(keys[new], [data[a:b].tobytes().decode("utf-8", "replace") for a, b in spans],
                         np.array([4 not in kind[a:b] for a, b in spans]))
-        number = np.fromiter(map(self.number.__getitem__, keys), np.int64, len(keys))
+        number = self.number[np.searchsorted(self.keys, keys)]
         count = self.count[number][which]
         ends = np.cumsum(count)
         ids = self.ids[np.repeat(self.begin[number][which] - ends + count, count) + np.arange(ends[-1])]
         return np.split(ids, np.concatenate([[0], ends])[np.searchsorted(begin, starts[1:-1])])
 
 
+@lru_cache(maxsize=1)
+def run_tokens(definition: str) -> RunTokens:
+    """The worker process's tokenizer, which keeps the runs it knows from task to task."""
+    return RunTokens(definition)
+
+
 def cut(n_tokens: int, window: int, piece: int) -> list[int]:
     """Lengths of a document's pieces: whole windows, then near-equal pieces of at most ``piece``."""
     whole, rest = divmod(n_tokens, window)
@@ -216,7 +224,7 @@ def tokenised_pieces(docs: DataFrame, definition: str, window: int, piece: int,
 
     @F.arrow_udf(T.ArrayType(PIECE))
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = RunTokens(definition)
+        tokens = run_tokens(definition)
         for texts in batches:
             rows, counts = [], []
             for block in text_blocks(texts):
