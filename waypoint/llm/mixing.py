@@ -46,7 +46,7 @@ def domain_model(docs: DataFrame, labels: DataFrame, domains: list[str], max_eac
     sizes = {r["domain"]: r["count"] for r in known.groupBy("domain").count().collect()}
     ids = sample_ids(known, "domain", max_each, each=True).select(
         F.col("doc_id").alias("_id"), F.col("label").alias("_domain"))
-    read = docs.join(F.broadcast(ids), F.col("doc_id") == F.col("_id")).select("text", "_domain")
+    read = docs.select("doc_id", "text").join(F.broadcast(ids), F.col("doc_id") == F.col("_id")).select("text", "_domain")
     counts = materialize(_words(read, buckets, F.col("_domain")).filter("word != ''").groupBy("bucket").agg(
         *[F.count_if(F.col("_domain") == d).alias(f"w{i}") for i, d in enumerate(domains)]), "domain-words")
     totals = counts.agg(*[F.coalesce(F.sum(f"w{i}"), F.lit(0)) for i in range(len(domains))]).first()
@@ -143,6 +143,7 @@ def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float],
 
 def repeat_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """The rows of ``docs`` as often as ``mixed`` says, columns unchanged."""
-    wanted = mixed.select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies")).filter("_copies > 0")
-    return (docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    wanted = mixed.filter("copies > 0").select(F.col("doc_id").alias("id"), "copies")
+    return (rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")))
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).select("row.*"))

@@ -115,6 +115,7 @@ def fit_attention(texts: list[bytes], good: np.ndarray, hidden: int = 16, gates:
                          rng.normal(0, 0.3, (hidden, gates)), rng.normal(0, 0.3, gates),
                          rng.normal(0, 0.3, hidden + 1))
     if not texts:
+        model.c[...] = 0  # every score is 0.5
         return model
     bags = []
     for block in text_blocks(pa.array(texts, pa.binary())):

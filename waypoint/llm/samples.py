@@ -28,13 +28,13 @@ def sample_ids(labels: DataFrame, label: str, most: int, each: bool = False) ->
 
 
 def sampled_texts(docs: DataFrame, ids: DataFrame, *columns: Column) -> pa.Table:
-    """Collect ``columns`` (default: the text) and the label of the sampled documents, ordered by id.
+    """Collect ``columns`` of the text (default: itself) and the label of the sampled documents, ordered by id.
 
     ``ids`` is at most the documented sample size, hence broadcast; only the
     sampled rows reach the driver.
     """
     chosen = columns or (F.coalesce("text", F.lit("")).alias("text"),)
     ids = ids.select(F.col("doc_id").alias("_id"), F.col("label").alias("_label"))
-    table = (docs.join(F.broadcast(ids), F.col("doc_id") == F.col("_id"))
+    table = (docs.select("doc_id", "text").join(F.broadcast(ids), F.col("doc_id") == F.col("_id"))
              .select(F.col("_id").alias("doc_id"), F.col("_label").alias("label"), *chosen).toArrow())
     return table.sort_by([("doc_id", "ascending"), ("label", "ascending")])

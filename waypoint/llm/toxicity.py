@@ -82,7 +82,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit_nnpu(positive: list[bytes], unlabelled: list[bytes], prior: float,
-             steps: int = 300, rate: float = 0.05, shrink: float = 2e-4,
+             steps: int = 600, rate: float = 0.05, shrink: float = 1e-3,
              min_excess: float = 3.0) -> ToxicityModel:
     """Fit on confirmed toxic and unlabelled texts; ``prior`` is the toxic share among the unlabelled.
 
