@@ -26,17 +26,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language of the corpus; those without one are rejected."""
-    model = language.train_language(docs)
-    return (docs.withColumn("_found", model.column("text"))
-            .filter((F.col("_found.language") != language.UNDETERMINED)
-                    & (F.col("_found.score") >= MIN_LANGUAGE_SCORE)).select(*docs.columns))
+    found = language.train_language(docs).column("text")
+    return docs.filter((found["language"] != language.UNDETERMINED) & (found["score"] >= MIN_LANGUAGE_SCORE))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group."""
-    first = (simhash.near_duplicates(docs).filter("doc_id = component_id")
-             .select(F.col("doc_id").alias("_id")))
-    return docs.join(first, F.col("doc_id") == F.col("_id"), "left_semi")
+    first = simhash.near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
+    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
