@@ -70,6 +70,7 @@ def _parsed(symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndar
     peak = np.zeros(len(symbols), bool)
     peak[1:-1] = (labels[1:-1] > labels[:-2]) & (labels[1:-1] >= labels[2:])
     peak[np.minimum(first + 1, len(symbols) - 1)] = False
+    peak[first[1:] - 1] = False  # what stands in the next text must not matter
     peak[first] = True
     begin = np.flatnonzero(peak)
     length = np.diff(begin, append=len(symbols))
