@@ -45,7 +45,7 @@ def test_merge_intraday_is_idempotent(spark, root, scratch_dir):
     once = _multiset(inc.merge_intraday(daily, intraday, path).collect())
     twice = _multiset(inc.merge_intraday(daily, intraday, path).collect())
     assert once == twice
-    merged = spark.read.parquet(path)
+    merged = inc.merge_intraday(daily, intraday, path)
     daily_dates = {r[0] for r in daily.select("event_date").distinct().collect()}
     intra = merged.filter(F.col("origin") == "intraday").select("event_date").distinct().collect()
     assert intra and not ({r[0] for r in intra} & daily_dates)

@@ -151,4 +151,4 @@ def test_identity_components_match_union_find(spark, data_dir):
     for anon, (key, size) in got.items():
         comp = [n for n in members[find(anon)] if not n.startswith(("member:", "email:"))]
         assert key == min(comp)
-        assert size >= len([n for n in comp if n in got])
+        assert size == len(set(comp))

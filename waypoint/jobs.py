@@ -21,10 +21,16 @@ from waypoint.plans.build import full_build as _full_build
 from waypoint.plans.marts import channel_summary as _channel_summary
 from waypoint.plans.project import Project
 from waypoint.session import work_dir, materialize
+from waypoint.sources.tables import stored
 
 DEFAULT_LOOKBACK_DAYS = 30
 
 
+def _stored(df: DataFrame, out: str | None, layer: str, name: str) -> DataFrame:
+    """Publish a table below ``out``, or below a fresh work folder, and return what was stored."""
+    return stored(df, out or work_dir(df.sparkSession, name), layer, name)
+
+
 # ---- layers -----------------------------------------------------------------------
 
 def clean_events(spark: SparkSession, root: str) -> DataFrame:
@@ -32,9 +38,9 @@ def clean_events(spark: SparkSession, root: str) -> DataFrame:
     return Project(spark, root).clean
 
 
-def visitors(spark: SparkSession, root: str) -> DataFrame:
+def visitors(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One identity row per anonymous visitor with first and last seen time."""
-    return Project(spark, root).visitors
+    return _stored(Project(spark, root).visitors, out, "identity", "visitors")
 
 
 def session_activities(spark: SparkSession, root: str) -> DataFrame:
@@ -57,34 +63,34 @@ def activity_features(spark: SparkSession, root: str) -> DataFrame:
     return jr.activity_features(Project(spark, root).stream)
 
 
-def first_touch(spark: SparkSession, root: str) -> DataFrame:
+def first_touch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """First-touch credit per conversion."""
-    return Project(spark, root).first_touch
+    return _stored(Project(spark, root).first_touch, out, "attribution", "first_touch")
 
 
-def last_touch(spark: SparkSession, root: str) -> DataFrame:
+def last_touch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Last-touch credit per conversion."""
-    return Project(spark, root).last_touch
+    return _stored(Project(spark, root).last_touch, out, "attribution", "last_touch")
 
 
-def linear_attribution(spark: SparkSession, root: str) -> DataFrame:
+def linear_attribution(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Linear credit per (conversion, earlier session)."""
-    return Project(spark, root).linear
+    return _stored(Project(spark, root).linear, out, "attribution", "linear_attribution")
 
 
-def position_based_attribution(spark: SparkSession, root: str) -> DataFrame:
+def position_based_attribution(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """40/20/40 credit per (conversion, earlier session)."""
-    return Project(spark, root).position_based
+    return _stored(Project(spark, root).position_based, out, "attribution", "position_based_attribution")
 
 
-def user_summary(spark: SparkSession, root: str) -> DataFrame:
+def user_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One row per visitor with activity counts and first/last channels."""
-    return Project(spark, root).user_summary
+    return _stored(Project(spark, root).user_summary, out, "marts", "user_summary")
 
 
-def channel_summary(spark: SparkSession, root: str) -> DataFrame:
+def channel_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One row per session channel with raw and attributed conversions."""
-    return Project(spark, root).channel_summary()
+    return _stored(Project(spark, root).channel_summary(), out, "marts", "channel_summary")
 
 
 def channel_summary_merged_direct(spark: SparkSession, root: str) -> DataFrame:
@@ -379,9 +385,14 @@ def attribution_coverage_check(spark: SparkSession, root: str) -> DataFrame:
     return checks.attribution_coverage(Project(spark, root).credit_tables())
 
 
-def full_build(spark: SparkSession, root: str) -> DataFrame:
-    """Build and publish every layer, run the quality report, return relation sizes."""
-    sizes, _report = _full_build(Project(spark, root), work_dir(spark, "full_build"))
+def full_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build and publish every layer and the quality report below ``out``; return relation sizes.
+
+    A further run with the same ``out`` replaces the tables.
+    """
+    out = out or work_dir(spark, "full_build")
+    sizes, report = _full_build(Project(spark, root), out)
+    stored(report, out, "quality", "quality_report")
     return sizes
 
 
@@ -400,15 +411,15 @@ def _persons(p: Project) -> DataFrame:
     return contacts.people_from_contacts(contacts.validate_contacts(p.contacts), p.visitors)
 
 
-def people_from_contacts(spark: SparkSession, root: str) -> DataFrame:
+def people_from_contacts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One person per valid e-mail, matched to the visitors who used it."""
-    return _persons(Project(spark, root))
+    return _stored(_persons(Project(spark, root)), out, "identity", "people_from_contacts")
 
 
-def accounts_from_contacts(spark: SparkSession, root: str) -> DataFrame:
+def accounts_from_contacts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Accounts matched to persons by e-mail domain."""
     p = Project(spark, root)
-    return contacts.accounts_from_contacts(_persons(p), p.crm_accounts)
+    return _stored(contacts.accounts_from_contacts(_persons(p), p.crm_accounts), out, "identity", "accounts_from_contacts")
 
 
 def account_credit_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -423,9 +434,9 @@ def _stitched(p: Project) -> DataFrame:
     return stitching.stitch(p.visitors, p.raw, contacts.validate_contacts(p.contacts)).transform(materialize)
 
 
-def identity_stitching(spark: SparkSession, root: str) -> DataFrame:
+def identity_stitching(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Visitors grouped into persons by shared member id or contact e-mail."""
-    return _stitched(Project(spark, root))
+    return _stored(_stitched(Project(spark, root)), out, "identity", "identity_stitching")
 
 
 def stitched_user_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -450,20 +461,20 @@ def stitched_last_touch(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- incremental ------------------------------------------------------------------------
 
-def daily_intraday_merge(spark: SparkSession, root: str) -> DataFrame:
+def daily_intraday_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The daily export with intraday rows for dates that have no daily shard yet."""
     from waypoint.plans.incremental import MERGED_COLUMNS, merge_intraday
     from waypoint.sources.events import read_events, table_path
     daily = read_events(spark, table_path(root, "web_events"), validate=False)
     intraday = read_events(spark, table_path(root, "web_events_intraday"), validate=False)
-    stored = merge_intraday(daily, intraday, f"{work_dir(spark, 'merged_export')}/events")
+    stored = merge_intraday(daily, intraday, f"{out or work_dir(spark, 'merged_export')}/events")
     return stored.select(*MERGED_COLUMNS, "origin")
 
 
-def incremental_clean_events(spark: SparkSession, root: str) -> DataFrame:
-    """Clean events maintained shard by shard with a ledger of finished shards."""
+def incremental_clean_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Clean events maintained shard by shard; a further run with the same ``out`` resumes there."""
     from waypoint.plans.incremental import clean_by_shard, read_clean_shards
-    out = f"{work_dir(spark, 'incremental_clean')}/clean_events"
+    out = f"{out or work_dir(spark, 'incremental_clean')}/clean_events"
     clean_by_shard(Project(spark, root).raw, out)
     return read_clean_shards(spark, out)
 
@@ -486,56 +497,59 @@ def incremental_activity_stream(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- streaming --------------------------------------------------------------------------
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = work_dir(spark, name)
+# Each job keeps its table and its progress below ``out``: a further run with the same folder
+# takes up only what has arrived since.
+
+def _stream_dirs(spark: SparkSession, out: str | None, name: str) -> tuple[str, str]:
+    base = f"{out.rstrip('/')}/{name}" if out else work_dir(spark, name)
     return f"{base}/sink", f"{base}/checkpoint"
 
 
 def _events_stream(spark: SparkSession, root: str):
+    from waypoint.sources.events import table_path
     from waypoint.streaming.jobs import event_stream
-    return event_stream(spark, root, file_glob="web_events.parquet")
+    return event_stream(spark, table_path(root, "web_events"))
 
 
-def streaming_clean_events(spark: SparkSession, root: str) -> DataFrame:
+def streaming_clean_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Clean events appended continuously from arriving shard files."""
-    from waypoint.streaming.jobs import stream_clean_events
-    sink, ck = _stream_dirs(spark, "streaming_clean_events")
+    from waypoint.streaming.jobs import read_sink, stream_clean_events
+    sink, ck = _stream_dirs(spark, out, "streaming_clean_events")
     stream_clean_events(_events_stream(spark, root), sink, ck)
-    return spark.read.parquet(sink).select(
-        "event_date", "event_timestamp", "event_name", "user_pseudo_id", "ga_session_id", "source",
-        "medium", "campaign", "session_uid")
+    return read_sink(spark, sink, ["event_date", "event_timestamp", "event_name", "user_pseudo_id",
+                                   "ga_session_id", "source", "medium", "campaign", "session_uid"])
 
 
-def streaming_visitors(spark: SparkSession, root: str) -> DataFrame:
+def streaming_visitors(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Visitors kept current from the event stream."""
     from waypoint.streaming.jobs import read_sink, stream_visitors
-    sink, ck = _stream_dirs(spark, "streaming_visitors")
+    sink, ck = _stream_dirs(spark, out, "streaming_visitors")
     stream_visitors(_events_stream(spark, root), sink, ck)
     return read_sink(spark, sink, ["anon_id", "user_pseudo_id", "first_seen_at", "last_seen_at"])
 
 
-def streaming_session_activities(spark: SparkSession, root: str) -> DataFrame:
+def streaming_session_activities(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Session activities upserted by session key from the stream."""
     from waypoint.streaming.jobs import read_sink, stream_session_activities
-    sink, ck = _stream_dirs(spark, "streaming_session_activities")
+    sink, ck = _stream_dirs(spark, out, "streaming_session_activities")
     stream_session_activities(_events_stream(spark, root), sink, ck)
     return read_sink(spark, sink, ["activity_id", "ts", "customer", "link", "feature_json"])
 
 
-def streaming_hourly_channel_sessions(spark: SparkSession, root: str) -> DataFrame:
+def streaming_hourly_channel_sessions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Session starts per channel and UTC hour, updated by late rows."""
     from waypoint.streaming.jobs import read_sink, stream_hourly_channel_sessions
-    sink, ck = _stream_dirs(spark, "streaming_hourly_sessions")
+    sink, ck = _stream_dirs(spark, out, "streaming_hourly_sessions")
     stream_hourly_channel_sessions(_events_stream(spark, root), sink, ck)
     return read_sink(spark, sink, ["window_start", "window_end", "source", "medium", "sessions"])
 
 
-def streaming_last_touch(spark: SparkSession, root: str) -> DataFrame:
+def streaming_last_touch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Last-touch credit maintained from the stream."""
     from waypoint.streaming.jobs import read_sink, stream_last_touch
-    base = work_dir(spark, "streaming_last_touch")
-    stream_last_touch(_events_stream(spark, root), f"{base}/sink", f"{base}/store", f"{base}/checkpoint")
-    return read_sink(spark, f"{base}/sink", ["conversion_id", "session_uid", "customer", "source", "medium",
+    sink, ck = _stream_dirs(spark, out, "streaming_last_touch")
+    stream_last_touch(_events_stream(spark, root), sink, f"{sink}-events", ck)
+    return read_sink(spark, sink, ["conversion_id", "session_uid", "customer", "source", "medium",
                                              "campaign", "activity_at", "conversion_at", "credit_weight"])
 
 

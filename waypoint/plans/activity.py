@@ -33,6 +33,8 @@ CANONICAL = ("activity_id", "ts", "customer", "activity", "anonymous_customer_id
              "revenue_impact", "link", "feature_json", "activity_occurrence",
              "activity_repeated_at")
 
+KIND = "activity_kind"  # metadata key by which a feeder names its activity
+
 # Survivor order among events that collapse into one activity (after the grouping keys).
 TIE_BREAK = ("source", "medium", "campaign", "gclid", "form_id", "page_location", "page_referrer")
 
@@ -59,7 +61,7 @@ def to_activity(events: DataFrame, visitors: DataFrame | None, activity: str, ev
         activity_key("session_uid", "event_timestamp").alias("activity_id"),
         F.col("event_timestamp").alias("ts"),
         F.lit(None).cast("string").alias("customer"),
-        F.lit(activity).alias("activity"),
+        F.lit(activity).alias("activity", metadata={KIND: activity}),
         F.col("user_pseudo_id").alias("anonymous_customer_id"),
         F.lit(None).cast("double").alias("revenue_impact"),
         F.col("page_location").alias("link"),
@@ -129,12 +131,15 @@ def activity_stream(*feeders: DataFrame, visitors: DataFrame | None = None,
                     chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Union the feeders (duplicates kept), look up identities once, number occurrences in one pass.
 
-    Pass ``visitors`` when the feeders were built without them.
+    Pass ``visitors`` when the feeders were built without them.  A further
+    activity type needs nothing but its feeder, made by :func:`to_activity`.
     """
+    named = [f.schema["activity"].metadata.get(KIND) for f in feeders]
+    kinds = (*TIMELINE_KINDS, *sorted({k for k in named if k} - set(TIMELINE_KINDS)))
     combined = reduce(DataFrame.unionByName, feeders)
     if visitors is not None:
         combined = lookup_identity(combined, visitors)
-    return add_occurrences(combined, chunk_rows)
+    return add_occurrences(combined, chunk_rows, kinds)
 
 
 def canonical(activities: DataFrame) -> DataFrame:

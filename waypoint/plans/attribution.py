@@ -174,7 +174,7 @@ def position_based(j: Journeys) -> DataFrame:
 def lookback_linear(j: Journeys) -> DataFrame:
     """Linear credit over touches with conversion_at - L <= ts < conversion_at."""
     rows = touches_in_range(j.credited(), j.sessions, "n_window", "n_before", j.block)
-    return _credit(rows, F.lit(1.0) / (F.col("n_before") - F.col("n_window")))
+    return _credit(rows, F.lit(1.0) / (F.col("n_before") - F.col("n_window"))).drop("campaign")
 
 
 def lookback_last_touch(j: Journeys) -> DataFrame:

@@ -48,7 +48,7 @@ def transition_counts(j: Journeys) -> DataFrame:
     counted = running_sum(spine, ["customer"], [F.col("pos").desc(), F.col("_kind").asc(),
                                                 F.col("rank").asc()], "_conv", "_ge",
                           bucket_on="pos", descending=True, chunk_rows=j.chunk_rows)
-    conv_steps = (counted.filter((F.col("_kind") == 1) & F.col("next_label").isNotNull())
+    conv_steps = (counted.filter((F.col("_kind") == 1) & F.col("next_label").isNotNull() & (F.col("_ge") > 0))
                   .select(F.col("label").alias("src"), F.col("next_label").alias("dst"),
                           F.col("_ge").alias("n")))
     firsts = sessions.filter(F.col("rank") == 1).select("customer", F.col("label").alias("first"))

@@ -7,7 +7,6 @@
   stored in hash buckets of their key (a partition column); an upsert
   rewrites only the buckets that hold changed keys, using dynamic
   partition overwrite, so its cost follows the change, not the table.
-* :func:`broadcast_if_small` - broadcast a side only after counting it.
 """
 
 from __future__ import annotations
@@ -34,6 +33,11 @@ def publish_table(df: DataFrame, root: str, layer: str, name: str) -> str:
     return path
 
 
+def stored(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
+    """Publish ``df`` as a table and return what was stored."""
+    return df.sparkSession.read.schema(df.schema).parquet(publish_table(df, root, layer, name))
+
+
 def bucket_of(keys: Sequence[str], buckets: int):
     """Hash bucket of a (possibly NULL) key tuple."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
@@ -49,6 +53,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder holds any data file or partition; writing no rows may leave it empty."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{{*=*,part-*}}")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return bool(found)
+
+
 def upsert_buckets(changes: DataFrame, path: str, keys: Sequence[str], buckets: int = 64,
                    deletes: DataFrame | None = None) -> None:
     """Replace rows of ``path`` whose ``keys`` appear in ``changes`` (or ``deletes``).
@@ -64,7 +75,7 @@ def upsert_buckets(changes: DataFrame, path: str, keys: Sequence[str], buckets:
         gone = deletes.select(*keys).withColumn(BUCKET, bucket_of(keys, buckets))
     else:
         gone = None
-    if _exists(spark, path):
+    if has_files(spark, path):
         current = spark.read.parquet(path)
         touched = staged.select(BUCKET)
         if gone is not None:
@@ -82,16 +93,17 @@ def upsert_buckets(changes: DataFrame, path: str, keys: Sequence[str], buckets:
         merged = kept.unionByName(staged.select(*kept.columns))
         # Materialise before overwriting the buckets the rows were read from.
         merged = merged.transform(materialize)
+        left = {r[BUCKET] for r in merged.select(BUCKET).distinct().collect()}
+        emptied = [r[BUCKET] for r in touched.collect() if r[BUCKET] not in left]
     else:
+        emptied = []
         merged = staged
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
+    for bucket in emptied:  # dynamic overwrite leaves a bucket alone that gets no row
+        (spark.read.schema(merged.schema).parquet(f"{path}/{BUCKET}={bucket}").limit(0).drop(BUCKET)
+         .coalesce(1).transform(materialize).write.mode("overwrite").parquet(f"{path}/{BUCKET}={bucket}"))
 
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BUCKET)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast hint on ``df`` only if it has at most ``max_rows`` rows (counted first)."""
-    return F.broadcast(df) if df.count() <= max_rows else df

@@ -31,18 +31,23 @@ from waypoint.plans.attribution import Journeys, last_touch
 from waypoint.plans.identity import visitors as build_visitors
 from waypoint.plans.staging import clean_events
 from waypoint.schemas import RAW_EVENTS
-from waypoint.sources.tables import path_exists, read_bucketed, upsert_buckets
+from waypoint.sources.tables import has_files, read_bucketed, upsert_buckets
 
 
-def event_stream(spark: SparkSession, path: str, file_glob: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw export under ``path`` as a stream of arriving files."""
+#: Types of sink columns that are not strings.
+SINK_TYPES = {"event_timestamp": "timestamp", "first_seen_at": "timestamp", "last_seen_at": "timestamp",
+              "ts": "timestamp", "window_start": "timestamp", "window_end": "timestamp", "sessions": "long",
+              "activity_at": "timestamp", "conversion_at": "timestamp", "credit_weight": "double"}
+
+
+def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The raw export at ``path`` as a stream of arriving files; the path may also be a single file."""
     reader = spark.readStream.schema(RAW_EVENTS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    # As a pattern that matches the path alone: file streams take a plain path for a folder.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _run(writer, available_now: bool = True) -> StreamingQuery:
@@ -144,6 +149,6 @@ def stream_last_touch(raw: DataFrame, sink: str, store: str, checkpoint: str,
 
 def read_sink(spark: SparkSession, sink: str, columns) -> DataFrame:
     """Current content of an upserted sink (empty if nothing was written yet)."""
-    if not path_exists(spark, sink):
-        return None
+    if not has_files(spark, sink):
+        return spark.createDataFrame([], ", ".join(f"{c} {SINK_TYPES.get(c, 'string')}" for c in columns))
     return read_bucketed(spark, sink).select(*columns)
