@@ -1,4 +1,4 @@
-"""Splitting hot customers into chunks, and the timeline fallback, change no result."""
+"""The width of the chunks that split customers, and the timeline fallback, change no result."""
 
 import os
 
@@ -16,8 +16,8 @@ def _rows(df):
 @pytest.fixture(scope="module")
 def pair(spark, data_dir):
     root = os.path.join(data_dir, "odd")
-    # chunk_rows=40 splits every customer with more than 40 activities (the crawler among them).
-    return Project(spark, root), Project(spark, root, chunk_rows=40)
+    # One chunk for each customer's whole history, and one for each microsecond.
+    return Project(spark, root, chunk_span=10 ** 18), Project(spark, root, chunk_span=1)
 
 
 def test_stream_and_credit_equal_with_forced_chunks(pair):
@@ -29,7 +29,7 @@ def test_stream_and_credit_equal_with_forced_chunks(pair):
 
 def test_timeline_fallback_equals_stream_counts(pair):
     plain, _ = pair
-    fallback = attr.Journeys(canonical(plain.activities), inclusive=True, chunk_rows=40)
+    fallback = attr.Journeys(canonical(plain.activities), inclusive=True, chunk_span=3_600_000_000)
     assert _rows(attr.position_based(fallback)) == _rows(plain.position_based)
     assert _rows(attr.first_touch(fallback)) == _rows(plain.first_touch)
     cols = ["conversion_id", "n_before", "n_upto"]

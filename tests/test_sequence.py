@@ -27,8 +27,8 @@ def test_number_rows_matches_window_when_hot_key_is_chunked(spark):
     df = spark.createDataFrame(_rows(), "k string, t long, u string, v int")
     expected = df.withColumn("seq", F.row_number().over(Window.partitionBy("k").orderBy("t", "u")).cast("long")) \
         .withColumn("nxt", F.lead("t").over(Window.partitionBy("k").orderBy("t", "u")))
-    for chunk_rows in (4, 7, 1000):
-        got = number_rows(df, ["k"], ["t", "u"], "seq", chunk_rows=chunk_rows, next_of="t", next_out="nxt")
+    for chunk_span in (4, 7, 1000):
+        got = number_rows(df, ["k"], ["t", "u"], "seq", chunk_span=chunk_span, next_of="t", next_out="nxt")
         assert _sorted(got.collect()) == _sorted(expected.collect())
 
 
@@ -37,7 +37,7 @@ def test_running_sum_descending(spark):
     w = Window.partitionBy("k").orderBy(F.col("t").desc(), "u").rowsBetween(Window.unboundedPreceding, 0)
     expected = df.withColumn("s", F.sum("v").over(w).cast("long"))
     got = running_sum(df, ["k"], [F.col("t").desc(), F.col("u")], "v", "s", bucket_on="t",
-                      descending=True, chunk_rows=5)
+                      descending=True, chunk_span=5)
     assert _sorted(got.collect()) == _sorted(expected.collect())
 
 
@@ -54,8 +54,8 @@ def test_session_timeline_counts_strict_and_inclusive(spark):
         [("c", at(2), "p2", STRICT), ("c", at(2), "q2", INCLUSIVE), ("c", at(9), "p9", STRICT),
          ("c", at(0), "p0", STRICT), ("c", at(20), "q20", INCLUSIVE)],
         "customer string, probe_ts timestamp, probe_id string, kind int")
-    for chunk_rows in (2, 100):
-        ranked, counts = session_timeline(sessions, probes, chunk_rows)
+    for chunk_span in (2, 100):
+        ranked, counts = session_timeline(sessions, probes, chunk_span)
         got = {r["probe_id"]: r["sessions_before"] for r in counts.collect()}
         assert got == {"p2": 1, "q2": 3, "p9": 4, "p0": 0, "q20": 8}
         assert sorted(r["rank"] for r in ranked.collect()) == list(range(1, 9))

@@ -12,14 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypoint.plans import checks, contacts, journey_reports as jr, markov, raw_reports, stitching
+from waypoint.plans import (checks, contacts, journey_reports as jr, markov, marts, raw_reports,
+                            session_reports, stitching)
 from waypoint.plans import value as val
-from waypoint.plans.activity import canonical
+from waypoint.plans.activity import activity_feeder, canonical, form_feeder, session_feeder
+from waypoint.plans.activity import activity_stream as _activity_stream
+from waypoint.plans.attribution import Journeys
+from waypoint.plans.attribution import last_touch as _last_touch
 from waypoint.plans.attribution import lookback_last_touch as _lookback_last
 from waypoint.plans.attribution import lookback_linear as _lookback_linear
 from waypoint.plans.build import full_build as _full_build
-from waypoint.plans.marts import channel_summary as _channel_summary
 from waypoint.plans.project import Project
+from waypoint.plans.session_credit import channel_credit, customer_credit, session_credit
 from waypoint.session import work_dir, materialize
 from waypoint.sources.tables import stored
 
@@ -58,6 +62,15 @@ def activity_stream(spark: SparkSession, root: str) -> DataFrame:
     return canonical(Project(spark, root).activities)
 
 
+def extended_activity_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The activity stream with form starts, generated leads and file downloads as further activities."""
+    p = Project(spark, root)
+    further = {"form_started": "form_start", "lead_generated": "generated_lead", "file_downloaded": "file_download"}
+    return canonical(_activity_stream(
+        session_feeder(p.clean), form_feeder(p.clean),
+        *[activity_feeder(p.clean, activity, event) for activity, event in further.items()], visitors=p.visitors))
+
+
 def activity_features(spark: SparkSession, root: str) -> DataFrame:
     """The stream with feature fields parsed from JSON into typed columns."""
     return jr.activity_features(Project(spark, root).stream)
@@ -171,6 +184,18 @@ def device_country_summary(spark: SparkSession, root: str) -> DataFrame:
     return raw_reports.device_country_summary(Project(spark, root).clean)
 
 
+def session_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row per session: span, events, page views, engagement, channel and conversions."""
+    p = Project(spark, root)
+    return session_reports.session_summary(p.raw, session_feeder(p.clean), form_feeder(p.clean))
+
+
+def form_funnel_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions per channel that start a form, then submit one, then become a lead."""
+    p = Project(spark, root)
+    return session_reports.form_funnel(p.clean, session_feeder(p.clean))
+
+
 # ---- journeys ---------------------------------------------------------------------
 
 def first_ever_session(spark: SparkSession, root: str) -> DataFrame:
@@ -262,7 +287,7 @@ def lookback_last_touch(spark: SparkSession, root: str) -> DataFrame:
 def campaign_summary(spark: SparkSession, root: str) -> DataFrame:
     """Sessions, conversions and credit per (source, medium, campaign)."""
     p = Project(spark, root)
-    return jr.campaign_summary(p.activities, p.last_touch, p.linear)
+    return jr.campaign_summary(p.activities, p.session_credit)
 
 
 def channel_summary_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -274,30 +299,27 @@ def channel_summary_daily(spark: SparkSession, root: str) -> DataFrame:
 def landing_page_summary(spark: SparkSession, root: str) -> DataFrame:
     """Sessions, visitors and credit per landing page."""
     p = Project(spark, root)
-    return jr.landing_page_summary(p.activities, p.linear, p.last_touch)
+    return jr.landing_page_summary(p.activities, p.session_credit)
 
 
 def form_summary(spark: SparkSession, root: str) -> DataFrame:
     """Conversions, converters and credited conversions per form."""
-    p = Project(spark, root)
-    return jr.form_summary(p.activities, p.first_touch)
+    return jr.form_summary(Project(spark, root).activities)
 
 
 def assisted_conversions(spark: SparkSession, root: str) -> DataFrame:
     """Assisted versus last-click conversions per channel."""
-    p = Project(spark, root)
-    return jr.assisted_conversions(p.linear, p.last_touch)
+    return jr.assisted_conversions(channel_credit(Project(spark, root).session_credit))
 
 
 def model_channel_shares(spark: SparkSession, root: str) -> DataFrame:
     """Credit and share per model and channel."""
-    return jr.model_channel_shares(Project(spark, root).credit_tables())
+    return jr.model_channel_shares(channel_credit(Project(spark, root).session_credit))
 
 
 def unattributed_conversions(spark: SparkSession, root: str) -> DataFrame:
     """Conversions without credit, with the reason."""
-    p = Project(spark, root)
-    return jr.unattributed_conversions(p.activities, p.first_touch)
+    return jr.unattributed_conversions(Project(spark, root).activities)
 
 
 def orphan_conversions(spark: SparkSession, root: str) -> DataFrame:
@@ -329,16 +351,13 @@ def sessions_per_visitor_distribution(spark: SparkSession, root: str) -> DataFra
 def approx_channel_converters(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct converters per session channel."""
     p = Project(spark, root)
-    credits = {"approx_linear": p.linear, "approx_last_touch": p.last_touch}
-    from waypoint.plans.marts import approx_channel_converters as approx
-    return approx(p.activities, credits)
+    return marts.approx_channel_converters(p.activities, p.session_credit)
 
 
 def revenue_weighted_channel_credit(spark: SparkSession, root: str) -> DataFrame:
     """Credit times conversion value per model and channel."""
     p = Project(spark, root)
-    return val.revenue_weighted_credit({"last_touch": p.last_touch, "linear_attribution": p.linear},
-                                       p.journeys, val.conversion_values(p.raw))
+    return val.revenue_weighted_credit(p.journeys, val.conversion_values(p.raw))
 
 
 def gclid_conversion_export(spark: SparkSession, root: str) -> DataFrame:
@@ -411,6 +430,11 @@ def _persons(p: Project) -> DataFrame:
     return contacts.people_from_contacts(contacts.validate_contacts(p.contacts), p.visitors)
 
 
+def _account_links(p: Project) -> DataFrame:
+    persons = _persons(p).transform(materialize)
+    return contacts.account_links(persons, contacts.accounts_from_contacts(persons, p.crm_accounts))
+
+
 def people_from_contacts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One person per valid e-mail, matched to the visitors who used it."""
     return _stored(_persons(Project(spark, root)), out, "identity", "people_from_contacts")
@@ -425,9 +449,20 @@ def accounts_from_contacts(spark: SparkSession, root: str, out: str | None = Non
 def account_credit_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Linear credit rolled up from visitors to company accounts."""
     p = Project(spark, root)
-    persons = _persons(p).transform(materialize)
-    accts = contacts.accounts_from_contacts(persons, p.crm_accounts)
-    return contacts.account_credit_rollup(p.linear, persons, accts, p.crm_accounts)
+    return contacts.account_credit_rollup(p.journeys.credited(), _account_links(p), p.crm_accounts)
+
+
+def account_linear_credit_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Which channels bring each company account's conversions, by linear credit."""
+    p = Project(spark, root)
+    return contacts.account_credit_by_channel(customer_credit(p.session_credit), _account_links(p), p.crm_accounts)
+
+
+def lead_source_enrichment(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every contact with its form conversion and that conversion's first and last channel."""
+    p = Project(spark, root)
+    rows = contacts.enrich_contacts(p.contacts, p.journeys.conversions, p.first_touch, p.last_touch)
+    return _stored(rows, out, "marts", "lead_source_enrichment")
 
 
 def _stitched(p: Project) -> DataFrame:
@@ -447,11 +482,10 @@ def stitched_user_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def stitched_last_touch(spark: SparkSession, root: str) -> DataFrame:
     """Last touch across all browsers of a person."""
-    from waypoint.plans.attribution import Journeys, last_touch as lt
     p = Project(spark, root)
     persons = _stitched(p)
     restitched = stitching.restitch_stream(p.activities, persons)
-    credit = lt(Journeys(restitched))
+    credit = _last_touch(Journeys(restitched))
     anon = (p.activities.filter(F.col("activity") == "form_submitted")
             .select(F.col("activity_id").alias("conversion_id"), F.col("customer").alias("_anon")))
     return credit.join(anon, "conversion_id").select(
@@ -459,6 +493,13 @@ def stitched_last_touch(spark: SparkSession, root: str) -> DataFrame:
         "session_uid", "source", "medium", "activity_at", "conversion_at", "credit_weight")
 
 
+def stitched_channel_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Channel summary in which a conversion's touches come from all browsers of the person."""
+    p = Project(spark, root)
+    restitched = stitching.restitch_stream(p.activities, _stitched(p))
+    return marts.channel_summary(restitched, session_credit(Journeys(restitched)))
+
+
 # ---- incremental ------------------------------------------------------------------------
 
 def daily_intraday_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -5,22 +5,15 @@ every row of a key to one task.  Web data always has such keys (a crawler
 cookie can hold a large share of all rows), so the running sums here are
 computed in chunks:
 
-1. Exact per-key statistics (row count, smallest and largest value of the
-   leading order column) are aggregated map-side.  Keys with more than
-   ``chunk_rows`` rows are *hot*; each hot key's value range is cut into
-   ``ceil(count / chunk_rows)`` equal-width buckets.  Only hot keys are
-   kept, so that table has at most ``total_rows / chunk_rows`` rows - a
-   proven bound - and is broadcast.
-2. Every row gets its chunk: the bucket of its leading order value for a
-   hot key, 0 otherwise.  Chunks are contiguous in the order, and the
-   chunk number is a pure function of the row and exact statistics, so any
-   recomputation (after a lost executor, or in a second branch of a plan)
-   assigns the same chunk.
-3. A window over (key, chunk) computes the running sum inside a chunk;
-   per (key, chunk) totals - one row per chunk - are summed over the
-   preceding chunks of the key and joined back as an offset.
-
-Every window and join in this plan is bounded by a chunk, never by a key.
+1. Every row belongs to the chunk ``floor(x / chunk_span)`` of its leading
+   order value ``x``: one minute of a timestamp, unless told otherwise.
+   That needs no statistics, so every key takes the same path, a wild clock
+   only adds a chunk, and a recomputation after a lost executor assigns the
+   same chunks.
+2. A window over (key, chunk) computes the running sum inside a chunk.
+3. The chunks' totals are summed over the preceding chunks of their key and
+   joined back as an offset.  These rows are narrow, and a key has at most
+   one for each ``chunk_span`` in which it occurs, however many rows it has.
 """
 
 from __future__ import annotations
@@ -31,7 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_CHUNK_ROWS = 1_000_000
+#: Width of a chunk in units of the leading order column (microseconds for a timestamp).
+DEFAULT_CHUNK_SPAN = 60_000_000
 
 _CHUNK = "_chunk"
 _LOCAL = "_local_sum"
@@ -53,30 +47,20 @@ _KEY = "_seq_key"
 
 
 def assign_chunks(df: DataFrame, keys: Sequence[str], bucket_on: str, descending: bool = False,
-                  chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                  chunk_span: int = DEFAULT_CHUNK_SPAN) -> DataFrame:
     """Add ``_seq_key`` (the key as one struct, NULL fields included) and ``_chunk``.
 
-    Chunks are equal-width buckets of ``bucket_on`` for keys with more than
-    ``chunk_rows`` rows, 0 for every other key.
+    Chunks follow the order of ``bucket_on``; rows without a value form a chunk of their own.
     """
-    x = _numeric(df, bucket_on)
-    keyed = df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
-    stats = (keyed.groupBy(_KEY).agg(F.count(F.lit(1)).alias("_n"), F.min(x).alias("_lo"),
-                                     F.max(x).alias("_hi"))
-             .filter(F.col("_n") > chunk_rows)
-             .select(F.col(_KEY).alias("_hot_key"), "_lo", "_hi",
-                     F.ceil(F.col("_n") / F.lit(chunk_rows)).alias("_pieces")))
-    # At most (rows / chunk_rows) hot keys exist, so this side is small by construction.
-    joined = keyed.join(F.broadcast(stats), keyed[_KEY] == stats["_hot_key"], "left")
-    width = F.greatest(F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.col("_pieces")), F.lit(1))
-    offset = (F.col("_hi") - x) if descending else (x - F.col("_lo"))
-    chunk = F.coalesce(F.floor(offset / width), F.lit(0)).cast("long")
-    return joined.withColumn(_CHUNK, chunk).drop("_lo", "_hi", "_pieces", "_hot_key")
+    chunk = F.floor(_numeric(df, bucket_on) / F.lit(chunk_span)).cast("long")
+    before_all = F.lit(-(2 ** 63 - 1))
+    ordered = F.coalesce(-chunk, -before_all) if descending else F.coalesce(chunk, before_all)
+    return df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys])).withColumn(_CHUNK, ordered)
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                 value: Column | str | dict, out: str | None, bucket_on: str | None = None,
-                descending: bool = False, chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                descending: bool = False, chunk_span: int = DEFAULT_CHUNK_SPAN,
                 next_of: str | None = None, next_out: str | None = None) -> DataFrame:
     """Add ``out`` = running sum of ``value`` within ``keys`` in ``order`` (inclusive).
 
@@ -85,7 +69,7 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     timestamp; ``descending`` when the order runs high to low).  NULL keys
     form one group, as in a window.  ``value`` may be a mapping of output
     name to column to compute several running sums in the same pass
-    (``out`` is then ignored).  With ``next_of``, also add
+    (``out`` is then ignored); whole numbers sum to a long, others to a double.  With ``next_of``, also add
     ``next_out`` = that column on the following row of the key (NULL for
     the last row), found inside the chunk or, at a chunk's end, from the
     first row of the key's next chunk.
@@ -97,7 +81,7 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     staged = df
     for i, (name, col) in enumerate(sums.items()):
         staged = staged.withColumn(f"_value{i}", F.col(col) if isinstance(col, str) else col)
-    chunked = assign_chunks(staged, keys, bucket_on, descending, chunk_rows)
+    chunked = assign_chunks(staged, keys, bucket_on, descending, chunk_span)
     in_chunk = Window.partitionBy(_KEY, _CHUNK).orderBy(*_cols(order))
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = chunked
@@ -122,7 +106,7 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     joined = local.join(offsets, [_KEY, _CHUNK], "inner")
     result = joined
     for i, name in enumerate(sums):
-        result = result.withColumn(name, (F.col(f"{_LOCAL}{i}") + F.col(f"{_OFFSET}{i}")).cast("long"))
+        result = result.withColumn(name, F.col(f"{_LOCAL}{i}") + F.col(f"{_OFFSET}{i}"))
     if next_of:
         result = result.withColumn(next_out, F.when(F.col("_next_in_chunk").isNotNull(),
                                                     F.col("_next_in_chunk.v"))
@@ -133,10 +117,10 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                out: str = "seq", chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                out: str = "seq", chunk_span: int = DEFAULT_CHUNK_SPAN,
                 next_of: str | None = None, next_out: str | None = None) -> DataFrame:
     """1-based row number within ``keys`` by ``order`` (a total order), optionally with the next value."""
-    return running_sum(df, keys, order, F.lit(1), out, chunk_rows=chunk_rows,
+    return running_sum(df, keys, order, F.lit(1), out, chunk_span=chunk_span,
                        next_of=next_of, next_out=next_out)
 
 

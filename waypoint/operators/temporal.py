@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypoint.operators.sequence import DEFAULT_CHUNK_ROWS, running_sum
+from waypoint.operators.sequence import DEFAULT_CHUNK_SPAN, running_sum
 
 STRICT = 0      # probe sorts before sessions at the same microsecond: counts ts < probe
 SESSION = 1
@@ -38,7 +38,7 @@ DEFAULT_BLOCK = 1024
 
 
 def session_timeline(sessions: DataFrame, probes: DataFrame | None = None,
-                     chunk_rows: int = DEFAULT_CHUNK_ROWS) -> tuple[DataFrame, DataFrame | None]:
+                     chunk_span: int = DEFAULT_CHUNK_SPAN) -> tuple[DataFrame, DataFrame | None]:
     """Rank sessions per customer and count sessions before each probe.
 
     ``sessions``: customer, ts, session_uid (plus any feature columns).
@@ -53,7 +53,7 @@ def session_timeline(sessions: DataFrame, probes: DataFrame | None = None,
             F.col("probe_id").alias("_uid"), F.lit(0).alias("_is_session")),
             allowMissingColumns=True)
     counted = running_sum(spine, ["customer"], ["ts", "_kind", "_uid"], "_is_session", "_n",
-                          chunk_rows=chunk_rows)
+                          chunk_span=chunk_span)
     ranked = (counted.filter(F.col("_kind") == SESSION)
               .select(*sessions.columns, F.col("_n").alias("rank")))
     counts = None

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from waypoint.functions.features import (ALL_FEATURES, FORM_FEATURES, SESSION_FEATURES,
                                          feature_json, parse_features)
 from waypoint.functions.keys import activity_key
-from waypoint.operators.sequence import DEFAULT_CHUNK_ROWS, next_in_sequence, running_sum
+from waypoint.operators.sequence import DEFAULT_CHUNK_SPAN, next_in_sequence, running_sum
 
 SESSION_STARTED = "session_started"
 FORM_SUBMITTED = "form_submitted"
@@ -85,18 +85,24 @@ def session_feeder(events: DataFrame, visitors: DataFrame | None = None) -> Data
                        ["session_uid"], ["event_timestamp", *TIE_BREAK], SESSION_FEATURES)
 
 
-def form_feeder(events: DataFrame, visitors: DataFrame | None = None) -> DataFrame:
-    """One form_submit per (session key, microsecond) as a form_submitted activity."""
-    return to_activity(events, visitors, FORM_SUBMITTED, "form_submit",
+def activity_feeder(events: DataFrame, activity: str, event_name: str,
+                    visitors: DataFrame | None = None) -> DataFrame:
+    """One activity per (session key, microsecond) of the events named ``event_name``."""
+    return to_activity(events, visitors, activity, event_name,
                        ["session_uid", "event_timestamp"], list(TIE_BREAK), FORM_FEATURES)
 
 
+def form_feeder(events: DataFrame, visitors: DataFrame | None = None) -> DataFrame:
+    """Each form_submit as a form_submitted activity."""
+    return activity_feeder(events, FORM_SUBMITTED, "form_submit", visitors)
+
+
 # Order of activity kinds at one microsecond in a customer's timeline: a conversion sorts
 # before a session that starts at the same instant, which is therefore not "before" it.
 TIMELINE_KINDS = (FORM_SUBMITTED, SESSION_STARTED)
 
 
-def add_occurrences(feeders: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
+def add_occurrences(feeders: DataFrame, chunk_span: int = DEFAULT_CHUNK_SPAN,
                     kinds=TIMELINE_KINDS) -> DataFrame:
     """Number each customer's activities of one kind by (ts, session key); add the next time.
 
@@ -113,7 +119,7 @@ def add_occurrences(feeders: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
     staged = feeders.withColumn("_kind", kind)
     sums = {f"_upto{i}": (F.col("activity") == name).cast("int") for i, name in enumerate(kinds)}
     counted = running_sum(staged, ["customer"], ["ts", "_kind", "session_uid"], sums, None,
-                          chunk_rows=chunk_rows)
+                          chunk_span=chunk_span)
     occurrence = F.lit(None).cast("long")
     for i, name in enumerate(kinds):
         occurrence = F.when(F.col("activity") == name, F.col(f"_upto{i}")).otherwise(occurrence)
@@ -128,7 +134,7 @@ def add_occurrences(feeders: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
 
 
 def activity_stream(*feeders: DataFrame, visitors: DataFrame | None = None,
-                    chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                    chunk_span: int = DEFAULT_CHUNK_SPAN) -> DataFrame:
     """Union the feeders (duplicates kept), look up identities once, number occurrences in one pass.
 
     Pass ``visitors`` when the feeders were built without them.  A further
@@ -139,7 +145,7 @@ def activity_stream(*feeders: DataFrame, visitors: DataFrame | None = None,
     combined = reduce(DataFrame.unionByName, feeders)
     if visitors is not None:
         combined = lookup_identity(combined, visitors)
-    return add_occurrences(combined, chunk_rows, kinds)
+    return add_occurrences(combined, chunk_span, kinds)
 
 
 def canonical(activities: DataFrame) -> DataFrame:

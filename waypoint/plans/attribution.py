@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypoint.operators.sequence import DEFAULT_CHUNK_ROWS
+from waypoint.operators.sequence import DEFAULT_CHUNK_SPAN
 from waypoint.operators.temporal import (DEFAULT_BLOCK, INCLUSIVE, STRICT, session_at_rank,
                                          session_timeline, touches_in_range)
 from waypoint.plans.activity import FORM_SUBMITTED, SESSION_STARTED, with_features
@@ -48,9 +48,9 @@ class Journeys:
 
     def __init__(self, stream: DataFrame, inclusive: bool = False,
                  lookback_days: float | None = None, block: int = DEFAULT_BLOCK,
-                 chunk_rows: int = DEFAULT_CHUNK_ROWS):
+                 chunk_span: int = DEFAULT_CHUNK_SPAN):
         self.block = block
-        self.chunk_rows = chunk_rows
+        self.chunk_span = chunk_span
         wide = with_features(stream).filter(F.col("customer").isNotNull())
         sessions = (wide.filter(F.col("activity") == SESSION_STARTED)
                     .select(*SESSION_COLUMNS))
@@ -60,8 +60,9 @@ class Journeys:
                                F.col("activity_occurrence").alias("occurrence"),
                                F.col("activity_repeated_at").alias("next_conversion_at"),
                                *[F.col(c).alias(f"conv_{c}") for c in
-                                 ("session_uid", "source", "medium", "campaign", "gclid", "form_id")]))
-        if "sessions_before" in wide.columns:
+                                 ("session_uid", "source", "medium", "campaign", "gclid", "form_id")],
+                               *[F.col(c).alias("n_before") for c in wide.columns if c == "sessions_before"]))
+        if "n_before" in conversions.columns:
             self._from_stream(wide, sessions, conversions, inclusive, lookback_days)
         else:
             self._from_timeline(sessions, conversions, inclusive, lookback_days)
@@ -70,10 +71,7 @@ class Journeys:
         """Ranks and strict counts come with the stream (one pass built them); add the rest."""
         ranked = (wide.filter(F.col("activity") == SESSION_STARTED)
                   .select(*SESSION_COLUMNS, F.col("activity_occurrence").alias("rank")))
-        conv = conversions.join(
-            wide.filter(F.col("activity") == FORM_SUBMITTED)
-            .select(F.col("activity_id").alias("conversion_id"), F.col("sessions_before").alias("n_before")),
-            "conversion_id")
+        conv = conversions
         if inclusive:
             same = ranked.groupBy("customer", F.col("ts").alias("conversion_at")).agg(
                 F.count(F.lit(1)).alias("_same"))
@@ -83,7 +81,7 @@ class Journeys:
             conv = conv.withColumn("n_upto", F.lit(None).cast("long"))
         if lookback_days is not None:
             _, counts = session_timeline(sessions, self._lookback_probes(conversions, lookback_days),
-                                         self.chunk_rows)
+                                         self.chunk_span)
             conv = conv.join(counts.select(F.col("probe_id").alias("conversion_id"),
                                            F.col("sessions_before").alias("n_window")), "conversion_id")
         else:
@@ -112,7 +110,7 @@ class Journeys:
         if lookback_days is not None:
             probes = probes.unionByName(self._lookback_probes(probe, lookback_days).withColumn(
                 "probe_id", F.concat("probe_id", F.lit("|lb"))))
-        ranked, counts = session_timeline(sessions, probes, self.chunk_rows)
+        ranked, counts = session_timeline(sessions, probes, self.chunk_span)
         per_conversion = (counts
                           .withColumn("_cid", F.substring_index("probe_id", "|", 1))
                           .withColumn("_k", F.substring_index("probe_id", "|", -1))

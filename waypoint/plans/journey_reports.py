@@ -239,18 +239,16 @@ def _sum_measures(parts: list[DataFrame], keys: list[str], measures: dict[str, o
         F.coalesce(F.sum(m), zero).alias(m) for m, zero in measures.items()])
 
 
-def campaign_summary(stream: DataFrame, last: DataFrame, lin: DataFrame) -> DataFrame:
+def campaign_summary(stream: DataFrame, credit: DataFrame) -> DataFrame:
     """Per session (source, medium, campaign): sessions, conversions, last-touch and linear credit."""
     keys = ["source", "medium", "campaign"]
-    sess = _sessions(stream).groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("sessions"))
-    conv = _forms(stream).groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("conversions"))
-    lt = last.groupBy(*keys).agg(F.sum("credit_weight").alias("last_touch_credit"))
-    ln = lin.groupBy(*keys).agg(F.sum("credit_weight").alias("linear_credit"))
-    out = sess
-    for side in (conv, lt, ln):
-        out = join_on_channel(out, side, keys)
-    return out.select(*keys, "sessions",
-                      F.coalesce("conversions", F.lit(0)).cast("long").alias("conversions"),
+    counts = with_features(stream).groupBy(*keys).agg(
+        F.count_if(F.col("activity") == SESSION_STARTED).cast("long").alias("sessions"),
+        F.count_if(F.col("activity") == FORM_SUBMITTED).cast("long").alias("conversions"))
+    earned = credit.groupBy(*keys).agg(F.sum("last_touch").alias("last_touch_credit"),
+                                       F.sum("linear").alias("linear_credit"))
+    out = join_on_channel(counts.filter(F.col("sessions") > 0), earned, keys)
+    return out.select(*keys, "sessions", "conversions",
                       F.coalesce("last_touch_credit", F.lit(0.0)).alias("last_touch_credit"),
                       F.coalesce("linear_credit", F.lit(0.0)).alias("linear_credit"))
 
@@ -272,22 +270,15 @@ def channel_summary_daily(stream: DataFrame, lin: DataFrame) -> DataFrame:
         .select(*keys, F.col("sessions").cast("long"), F.col("conversions").cast("long"), "linear_credit")
 
 
-def landing_page_summary(stream: DataFrame, lin: DataFrame, last: DataFrame) -> DataFrame:
+def landing_page_summary(stream: DataFrame, credit: DataFrame) -> DataFrame:
     """Per landing page (link of a session): sessions, customers, linear and last-touch credit."""
-    sess = _sessions(stream).select("link", "customer", "session_uid")
-    per = sess.groupBy("link").agg(F.count(F.lit(1)).cast("long").alias("sessions"),
-                                   F.count_distinct("customer").cast("long").alias("customers"))
-    page_of = sess.filter(F.col("session_uid").isNotNull()).select("session_uid", "link")
-    ln = (lin.groupBy("session_uid").agg(F.sum("credit_weight").alias("_w"))
-          .join(page_of, "session_uid").groupBy("link").agg(F.sum("_w").alias("linear_credit")))
-    lt = (last.groupBy("session_uid").agg(F.count(F.lit(1)).alias("_n"))
-          .join(page_of, "session_uid").groupBy("link").agg(F.sum("_n").alias("last_touch_conversions")))
-    out = per
-    for side in (ln, lt):
-        out = join_on_key(out, side, "link")
-    return out.select("link", "sessions", "customers",
-                      F.coalesce("linear_credit", F.lit(0.0)).alias("linear_credit"),
-                      F.coalesce("last_touch_conversions", F.lit(0)).cast("long").alias("last_touch_conversions"))
+    per = _sessions(stream).groupBy("link").agg(F.count(F.lit(1)).cast("long").alias("sessions"),
+                                                F.count_distinct("customer").cast("long").alias("customers"))
+    earned = credit.groupBy("link").agg(F.sum("linear").alias("linear_credit"),
+                                        F.sum("ended").alias("last_touch_conversions"))
+    return join_on_key(per, earned, "link").select(
+        "link", "sessions", "customers", F.coalesce("linear_credit", F.lit(0.0)).alias("linear_credit"),
+        F.coalesce("last_touch_conversions", F.lit(0)).cast("long").alias("last_touch_conversions"))
 
 
 def join_on_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -295,50 +286,44 @@ def join_on_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.join(r, left[key].eqNullSafe(r["_rk"]), "left").drop("_rk")
 
 
-def form_summary(stream: DataFrame, first: DataFrame) -> DataFrame:
-    """Per form: conversions, distinct converters and conversions with first-touch credit."""
-    forms = _forms(stream).select("activity_id", "customer", "form_id")
-    credited = first.select(F.col("conversion_id").alias("activity_id"), F.lit(1).alias("_c")).distinct()
-    rows = forms.join(credited, "activity_id", "left")
-    return rows.groupBy("form_id").agg(
+def form_summary(stream: DataFrame) -> DataFrame:
+    """Per form: conversions, distinct converters and conversions with an earlier session to credit."""
+    return _forms(stream).groupBy("form_id").agg(
         F.count(F.lit(1)).cast("long").alias("conversions"),
         F.count_distinct("customer").cast("long").alias("converters"),
-        F.count(F.col("_c")).cast("long").alias("credited"))
+        F.count_if(_is_credited()).cast("long").alias("credited"))
 
 
-def assisted_conversions(lin: DataFrame, last: DataFrame) -> DataFrame:
-    """Per channel: conversions it assisted (not last) and conversions where it was last."""
-    sets = lin.select("conversion_id", "source", "medium").distinct()
-    last_ch = last.select("conversion_id", F.col("source").alias("_ls"), F.col("medium").alias("_lm"))
-    flagged = sets.join(last_ch, "conversion_id", "left").withColumn(
-        "_is_last", F.col("source").eqNullSafe(F.col("_ls")) & F.col("medium").eqNullSafe(F.col("_lm")))
-    out = flagged.groupBy("source", "medium").agg(
-        F.count_if(~F.col("_is_last")).cast("long").alias("assisted"),
-        F.count_if(F.col("_is_last")).cast("long").alias("last_click"))
-    return out.withColumn("assist_ratio", F.when(F.col("last_click") > 0,
-                                                 F.col("assisted") / F.col("last_click")))
+def _is_credited():
+    return F.col("customer").isNotNull() & (F.col("sessions_before") >= 1)
 
 
-def model_channel_shares(credits: dict[str, DataFrame]) -> DataFrame:
+def assisted_conversions(channels: DataFrame) -> DataFrame:
+    """Per channel: conversions it assisted (not last) and conversions where it was last.
+
+    ``channels`` is the credit per channel.
+    """
+    last = F.col("last_touch_count")
+    assisted = F.col("linear_count") - last
+    return channels.select("source", "medium", assisted.alias("assisted"), last.alias("last_click"),
+                           F.when(last > 0, assisted / last).alias("assist_ratio"))
+
+
+def model_channel_shares(channels: DataFrame) -> DataFrame:
     """Per model and channel: credit, share of the model's total, distinct conversions."""
-    parts = [df.select(F.lit(name).alias("model"), "source", "medium", "conversion_id", "credit_weight")
-             for name, df in credits.items()]
-    unioned = parts[0]
-    for p in parts[1:]:
-        unioned = unioned.unionByName(p)
-    per = unioned.groupBy("model", "source", "medium").agg(
-        F.sum("credit_weight").alias("credit"),
-        F.count_distinct("conversion_id").cast("long").alias("conversions"))
+    tables = {"first_touch": "first_touch", "last_touch": "last_touch", "linear_attribution": "linear",
+              "position_based_attribution": "position_based"}
+    models = F.array(*[F.struct(F.lit(name).alias("model"), F.col(m).alias("credit"),
+                                F.col(f"{m}_count").alias("conversions")) for name, m in tables.items()])
+    per = channels.select("source", "medium", F.inline(models)).filter(F.col("conversions") > 0)
     # Window over the aggregated rows of each model only.
     share = F.col("credit") / F.sum("credit").over(Window.partitionBy("model"))
     return per.select("model", "source", "medium", "credit", share.alias("share"), "conversions")
 
 
-def unattributed_conversions(stream: DataFrame, first: DataFrame) -> DataFrame:
+def unattributed_conversions(stream: DataFrame) -> DataFrame:
     """Conversions no model credits, with the reason."""
-    forms = _forms(stream)
-    missing = forms.join(first.select(F.col("conversion_id").alias("activity_id")), "activity_id",
-                         "left_anti")
+    missing = _forms(stream).filter(~F.coalesce(_is_credited(), F.lit(False)))
     return missing.select("session_uid", F.col("ts").alias("conversion_at"), "customer", "source",
                           "medium", F.when(F.col("customer").isNull(), F.lit("no_customer"))
                           .otherwise(F.lit("no_prior_session")).alias("reason"))

@@ -29,6 +29,9 @@ from waypoint.functions.channel import channel_label
 from waypoint.operators.sequence import running_sum
 from waypoint.plans.attribution import Journeys
 
+#: Session ranks in one chunk of a customer's history.
+CHUNK_RANKS = 100_000
+
 START, CONVERSION, NULL = "start", "conversion", "null"
 
 
@@ -47,7 +50,7 @@ def transition_counts(j: Journeys) -> DataFrame:
         allowMissingColumns=True)
     counted = running_sum(spine, ["customer"], [F.col("pos").desc(), F.col("_kind").asc(),
                                                 F.col("rank").asc()], "_conv", "_ge",
-                          bucket_on="pos", descending=True, chunk_rows=j.chunk_rows)
+                          bucket_on="pos", descending=True, chunk_span=CHUNK_RANKS)
     conv_steps = (counted.filter((F.col("_kind") == 1) & F.col("next_label").isNotNull() & (F.col("_ge") > 0))
                   .select(F.col("label").alias("src"), F.col("next_label").alias("dst"),
                           F.col("_ge").alias("n")))

@@ -9,13 +9,12 @@ asks to fold NULLs into those sentinels before grouping.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypoint.functions.channel import DIRECT_SOURCE, NONE_MEDIUM
 from waypoint.plans.activity import FORM_SUBMITTED, SESSION_STARTED, with_features
+from waypoint.plans.session_credit import MODELS, channel_credit
 
 
 def first_non_null(value: str, order=("ts", "session_uid")):
@@ -89,55 +88,47 @@ def join_on_channel(left: DataFrame, right: DataFrame, keys=("source", "medium")
     return left.join(renamed, cond, "left").drop(*[f"_r_{k}" for k in keys])
 
 
-def channel_summary(stream: DataFrame, credits: Mapping[str, DataFrame],
-                    merge_direct: bool = False, with_converters: bool = True) -> DataFrame:
+def channel_summary(stream: DataFrame, credit: DataFrame, merge_direct: bool = False,
+                    with_converters: bool = True) -> DataFrame:
     """Per session channel: sessions, raw conversions and credit under each model.
 
-    ``credits`` maps a measure prefix (first_touch, last_touch, linear,
-    position_based) to its credit table.
+    ``credit`` comes from :func:`waypoint.plans.session_credit.session_credit`.
     """
-    wide = with_features(stream).select("activity", "customer", "source", "medium")
     fold = fold_direct if merge_direct else (lambda d: d)
-    wide = fold(wide)
+    wide = fold(with_features(stream).select("activity", "customer", "source", "medium"))
     spine = (wide.filter(F.col("activity") == SESSION_STARTED).groupBy("source", "medium")
              .agg(F.count(F.lit(1)).cast("long").alias("total_sessions")))
     conv = (wide.filter(F.col("activity") == FORM_SUBMITTED).groupBy("source", "medium")
             .agg(F.count(F.lit(1)).cast("long").alias("total_conversions"),
                  F.count_distinct("customer").cast("long").alias("total_unique_converters")))
-    out = join_on_channel(spine, conv)
-    measures = ["total_conversions", "total_unique_converters"]
-    for name, credit in credits.items():
-        aggs = [F.sum("credit_weight").alias(f"{name}_conversions")]
+    out = join_on_channel(join_on_channel(spine, conv), channel_credit(fold(credit)))
+    measures = {"total_conversions": "total_conversions", "total_unique_converters": "total_unique_converters"}
+    for m in MODELS:
+        measures[f"{m}_conversions"] = m
         if with_converters:
-            aggs.append(F.count_distinct("customer").cast("long").alias(f"{name}_unique_converters"))
-        per = fold(credit.select("source", "medium", "customer", "credit_weight")) \
-            .groupBy("source", "medium").agg(*aggs)
-        out = join_on_channel(out, per)
-        measures += [a for a in per.columns if a not in ("source", "medium")]
-    zero = {m: (F.lit(0.0) if m.endswith("_conversions") and not m.startswith("total") else F.lit(0))
-            for m in measures}
-    return out.select("source", "medium", "total_sessions",
-                      *[F.coalesce(F.col(m), zero[m]).alias(m) for m in measures])
-
-
-def approx_channel_converters(stream: DataFrame, credits: Mapping[str, DataFrame],
-                              rsd: float = 0.01) -> DataFrame:
+            measures[f"{m}_unique_converters"] = f"{m}_customers"
+    return out.select("source", "medium", "total_sessions", *[
+        F.coalesce(F.col(c), F.lit(0.0) if c in MODELS else F.lit(0)).alias(name)
+        for name, c in measures.items()])
+
+
+def approx_channel_converters(stream: DataFrame, credit: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Session channels with approximate distinct converters (HyperLogLog++ sketches).
 
     The sketches merge map-side, so the cost per channel stays fixed however
-    many converters it has.  ``credits`` maps an output prefix to a credit table.
+    many converters it has.  ``credit`` is the credit per session.
     """
+    def converters(customer):
+        return F.approx_count_distinct(customer, rsd).cast("double")
+
     wide = with_features(stream).select("activity", "customer", "source", "medium")
-    spine = (wide.filter(F.col("activity") == SESSION_STARTED).groupBy("source", "medium")
-             .agg(F.count(F.lit(1)).cast("long").alias("total_sessions")))
-    conv = (wide.filter(F.col("activity") == FORM_SUBMITTED).groupBy("source", "medium")
-            .agg(F.approx_count_distinct("customer", rsd).cast("double").alias("approx_unique_converters")))
-    out = join_on_channel(spine, conv)
-    measures = ["approx_unique_converters"]
-    for name, credit in credits.items():
-        per = credit.groupBy("source", "medium").agg(
-            F.approx_count_distinct("customer", rsd).cast("double").alias(f"{name}_converters"))
-        out = join_on_channel(out, per)
-        measures.append(f"{name}_converters")
-    return out.select("source", "medium", "total_sessions",
-                      *[F.coalesce(F.col(m), F.lit(0.0)).alias(m) for m in measures])
+    counts = wide.groupBy("source", "medium").agg(
+        F.count_if(F.col("activity") == SESSION_STARTED).cast("long").alias("total_sessions"),
+        converters(F.when(F.col("activity") == FORM_SUBMITTED, F.col("customer"))).alias("approx_unique_converters"))
+    credited = credit.groupBy("source", "medium").agg(
+        converters("customer").alias("approx_linear_converters"),
+        converters(F.when(F.col("ended") > 0, F.col("customer"))).alias("approx_last_touch_converters"))
+    out = join_on_channel(counts.filter(F.col("total_sessions") > 0), credited)
+    return out.select("source", "medium", "total_sessions", "approx_unique_converters",
+                      *[F.coalesce(F.col(m), F.lit(0.0)).alias(m)
+                        for m in ("approx_linear_converters", "approx_last_touch_converters")])

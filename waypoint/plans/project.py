@@ -2,8 +2,8 @@
 
 :class:`Project` builds each layer lazily from a folder of tables and
 remembers it, so one job that needs several layers shares their plans.
-The activity stream and the ranked journeys are checkpointed when first
-built: every attribution model and mart reads them, and writing them once
+The activity stream, which ranks each customer's sessions, is written when
+first built: every attribution model and mart reads them, and writing them once
 is cheaper than re-running the deduplication and numbering per reader.
 """
 
@@ -14,11 +14,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypoint.operators.sequence import DEFAULT_CHUNK_ROWS
+from waypoint.operators.sequence import DEFAULT_CHUNK_SPAN
 from waypoint.plans import attribution as attr
 from waypoint.plans import identity, marts
 from waypoint.plans.activity import (activity_stream, add_occurrences, canonical, form_feeder,
                                      session_feeder)
+from waypoint.plans.session_credit import session_credit
 from waypoint.plans.staging import clean_events
 from waypoint.sources.events import read_accounts, read_contacts, read_events, table_path
 from waypoint.session import materialize
@@ -29,8 +30,8 @@ class Project:
 
     def __init__(self, spark: SparkSession, root: str, events_table: str = "web_events",
                  validate_schema: bool = False, raw: DataFrame | None = None,
-                 chunk_rows: int = DEFAULT_CHUNK_ROWS):
-        self.chunk_rows = chunk_rows
+                 chunk_span: int = DEFAULT_CHUNK_SPAN):
+        self.chunk_span = chunk_span
         self.spark = spark
         self.root = root
         self.events_table = events_table
@@ -67,7 +68,7 @@ class Project:
     def activities(self) -> DataFrame:
         """Wide stream: canonical columns plus parsed feature columns, materialised."""
         stream = activity_stream(session_feeder(self.clean), form_feeder(self.clean),
-                                 visitors=self.visitors, chunk_rows=self.chunk_rows)
+                                 visitors=self.visitors, chunk_span=self.chunk_span)
         return stream.transform(materialize)
 
     @cached_property
@@ -75,10 +76,10 @@ class Project:
         return canonical(self.activities)
 
     def session_activities(self) -> DataFrame:
-        return canonical(add_occurrences(session_feeder(self.clean, self.visitors), self.chunk_rows))
+        return canonical(add_occurrences(session_feeder(self.clean, self.visitors), self.chunk_span))
 
     def form_activities(self) -> DataFrame:
-        return canonical(add_occurrences(form_feeder(self.clean, self.visitors), self.chunk_rows))
+        return canonical(add_occurrences(form_feeder(self.clean, self.visitors), self.chunk_span))
 
     def sessions(self) -> DataFrame:
         return self.activities.filter(F.col("activity") == "session_started")
@@ -89,10 +90,10 @@ class Project:
     # ---- attribution ----------------------------------------------------
     @cached_property
     def journeys(self) -> attr.Journeys:
-        return attr.Journeys(self.activities, inclusive=True, chunk_rows=self.chunk_rows)
+        return attr.Journeys(self.activities, inclusive=True, chunk_span=self.chunk_span)
 
     def journeys_with_lookback(self, days: float) -> attr.Journeys:
-        return attr.Journeys(self.activities, lookback_days=days, chunk_rows=self.chunk_rows)
+        return attr.Journeys(self.activities, lookback_days=days, chunk_span=self.chunk_span)
 
     @cached_property
     def first_touch(self) -> DataFrame:
@@ -110,6 +111,10 @@ class Project:
     def position_based(self) -> DataFrame:
         return attr.position_based(self.journeys)
 
+    @cached_property
+    def session_credit(self) -> DataFrame:
+        return session_credit(self.journeys)
+
     def credit_tables(self) -> dict[str, DataFrame]:
         return {"first_touch": self.first_touch, "last_touch": self.last_touch,
                 "linear_attribution": self.linear,
@@ -121,7 +126,5 @@ class Project:
         return marts.user_summary(self.visitors, self.activities, self.first_touch, self.last_touch)
 
     def channel_summary(self, merge_direct: bool = False) -> DataFrame:
-        credits = {"first_touch": self.first_touch, "last_touch": self.last_touch,
-                   "linear": self.linear, "position_based": self.position_based}
-        return marts.channel_summary(self.activities, credits, merge_direct=merge_direct,
+        return marts.channel_summary(self.activities, self.session_credit, merge_direct=merge_direct,
                                      with_converters=not merge_direct)

@@ -54,6 +54,11 @@ def validation_counts(checked: DataFrame) -> DataFrame:
             .groupBy("event_date", "reason").agg(F.count(F.lit(1)).cast("long").alias("num_rows")))
 
 
+def distinct_rows(raw: DataFrame) -> DataFrame:
+    """Raw rows with exact repeats, compared on every column, kept once."""
+    return raw.select(*RAW_COLUMNS).distinct()
+
+
 def duplicate_rows(raw: DataFrame) -> DataFrame:
     """Per date shard: stored rows, distinct rows, and extra copies.
 

@@ -9,6 +9,7 @@ from waypoint.functions.keys import session_key
 from waypoint.functions.params import event_param
 from waypoint.operators.temporal import session_at_rank
 from waypoint.plans.attribution import Journeys
+from waypoint.plans.session_credit import channel_credit, session_credit
 from waypoint.plans.staging import utc_offset_date
 
 
@@ -34,19 +35,15 @@ def _value_of(credit: DataFrame, j: Journeys, values: DataFrame) -> DataFrame:
                      "left").drop("_sid", "_vsid", "_vts")
 
 
-def revenue_weighted_credit(credits: dict[str, DataFrame], j: Journeys, values: DataFrame) -> DataFrame:
+def revenue_weighted_credit(j: Journeys, values: DataFrame) -> DataFrame:
     """Per model and touch channel: credit weight times conversion value (0 when unknown)."""
-    parts = []
-    for name, credit in credits.items():
-        valued = _value_of(credit, j, values)
-        parts.append(valued.groupBy("source", "medium").agg(
-            F.sum(F.col("credit_weight") * F.coalesce("conversion_value", F.lit(0.0))).alias("value_credit"),
-            F.count_distinct("conversion_id").cast("long").alias("conversions"))
-            .select(F.lit(name).alias("model"), "source", "medium", "value_credit", "conversions"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    worth = F.coalesce("conversion_value", F.lit(0.0))
+    channels = channel_credit(session_credit(j, _value_of(j.credited(), j, values).withColumn("worth", worth)))
+    tables = {"last_touch": "last_touch", "linear_attribution": "linear"}
+    models = F.array(*[F.struct(F.lit(name).alias("model"), F.col(m).alias("value_credit"),
+                                F.col(f"{m}_count").alias("conversions")) for name, m in tables.items()])
+    return (channels.select("source", "medium", F.inline(models)).filter(F.col("conversions") > 0)
+            .select("model", "source", "medium", "value_credit", "conversions"))
 
 
 def gclid_conversions(j: Journeys, values: DataFrame) -> DataFrame:
