@@ -361,7 +361,90 @@ select source, medium, count(*) filter (where not is_last)::bigint as assisted,
             then count(*) filter (where not is_last) / count(*) filter (where is_last) end as assist_ratio
 from flagged group by all"""
 
+_FURTHER = "\n".join(f"""union all select * from (
+    select md5(coalesce(s.session_uid, '<null>') || '-' || cast(epoch_us(s.event_timestamp) as varchar)) as activity_id,
+           s.event_timestamp as ts, v.anon_id as customer, '{activity}' as activity,
+           s.user_pseudo_id as anonymous_customer_id, cast(null as double) as revenue_impact, s.page_location as link,
+           to_json({{'session_uid': s.session_uid, 'source': s.source, 'medium': s.medium,
+                    'campaign': s.campaign, 'gclid': s.gclid, 'form_id': s.form_id}}) as feature_json,
+           s.session_uid, s.source, s.medium, s.campaign, s.gclid, cast(null as varchar) as page_referrer, s.form_id
+    from clean s left join visitors v on s.user_pseudo_id = v.user_pseudo_id where event_name = '{event}'
+    qualify row_number() over (
+        partition by s.session_uid, s.event_timestamp
+        order by source nulls first, medium nulls first, campaign nulls first, gclid nulls first,
+                 form_id nulls first, page_location nulls first, page_referrer nulls first) = 1)"""
+    for activity, event in (("form_started", "form_start"), ("lead_generated", "generated_lead"),
+                            ("file_downloaded", "file_download")))
+
+EXTENDED_ACTIVITY_STREAM_SQL = "with " + _FEEDERS.replace(
+    "select * from session_rows union all select * from form_rows",
+    f"select * from session_rows union all select * from form_rows {_FURTHER}") + f"\nselect {_CANONICAL} from wide"
+
+SESSION_SUMMARY_SQL = f"""with {_FEEDERS},
+raw as (
+    select distinct * from web_events
+), keyed as (
+    select *, user_pseudo_id || '-' || coalesce(cast(list_filter(event_params, lambda p: p.key = 'ga_session_id')[1]
+                                                     .value.int_value as varchar), 'no-session') as session_uid,
+           list_filter(event_params, lambda p: p.key = 'engagement_time_msec')[1].value.int_value as msec
+    from raw
+)
+select k.session_uid, min(k.user_pseudo_id) as user_pseudo_id, make_timestamp(min(event_timestamp)) as started_at,
+       make_timestamp(max(event_timestamp)) as ended_at, count(*) as events,
+       count(*) filter (where event_name = 'page_view') as page_views, coalesce(sum(msec), 0) / 1000 as engagement_seconds,
+       any_value(s.source) as source, any_value(s.medium) as medium, any_value(s.link) as landing_page,
+       (select count(*) from form_rows f where f.session_uid = k.session_uid) as conversions
+from keyed k left join session_rows s on s.session_uid = k.session_uid
+where k.session_uid is not null group by k.session_uid"""
+
+FORM_FUNNEL_BY_CHANNEL_SQL = f"""with {_FEEDERS},
+t2 as (select s.session_uid, min(e.event_timestamp) as at from session_rows s join clean e
+       on e.session_uid = s.session_uid and e.event_name = 'form_start' and e.event_timestamp >= s.ts group by all),
+t3 as (select t2.session_uid, min(e.event_timestamp) as at from t2 join clean e
+       on e.session_uid = t2.session_uid and e.event_name = 'form_submit' and e.event_timestamp >= t2.at group by all),
+t4 as (select t3.session_uid, min(e.event_timestamp) as at from t3 join clean e
+       on e.session_uid = t3.session_uid and e.event_name = 'generated_lead' and e.event_timestamp >= t3.at group by all)
+select source, medium, count(*) as sessions, count(t2.at) as form_starts, count(t3.at) as form_submits, count(t4.at) as leads
+from session_rows s left join t2 using (session_uid) left join t3 using (session_uid) left join t4 using (session_uid)
+group by all"""
+
+_EMAILS = r"""emails as (
+    select contact_id, user_pseudo_id, captured_at, form_id,
+           lower(regexp_replace(email, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) as email
+    from lead_contacts
+), valid as (
+    select * replace (case when regexp_matches(email, '^[^@]+@[^@\s\pZ.]+(\.[^@\s\pZ.]+)+$') then email end as email)
+    from emails
+)"""
+
+LEAD_SOURCE_ENRICHMENT_SQL = f"""with {_MODELS}, {_EMAILS},
+origin as (
+    select c.contact_id, f.activity_id, f.ts from valid c join form_rows f
+      on f.customer = c.user_pseudo_id and f.ts <= c.captured_at and coalesce(f.form_id = c.form_id, true)
+    qualify row_number() over (partition by c.contact_id order by f.ts desc, f.session_uid desc) = 1
+)
+select c.contact_id, c.email as email_normalized, o.ts as conversion_at,
+       (select count(*) from ln where ln.conversion_id = o.activity_id) as touches,
+       ft.source, ft.medium, ft.campaign, lt.source, lt.medium, lt.campaign
+from valid c left join origin o using (contact_id)
+left join ft on ft.conversion_id = o.activity_id left join lt on lt.conversion_id = o.activity_id"""
+
+ACCOUNT_LINEAR_CREDIT_BY_CHANNEL_SQL = f"""with {_MODELS}, {_EMAILS},
+links as (
+    select distinct c.user_pseudo_id as customer, a.account_id, a.account_name
+    from valid c join crm_accounts a
+      on split_part(c.email, '@', 2) = lower(regexp_replace(a.email_domain, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g'))
+), fan as (select customer, count(*) as k from links group by customer)
+select account_id, account_name, source, medium, sum(credit_weight / k) as linear_credit,
+       count(distinct conversion_id) as conversions, count(distinct customer) as converters
+from ln join links using (customer) join fan using (customer) group by all"""
+
 REFERENCE_SQL = {
+    "extended_activity_stream": EXTENDED_ACTIVITY_STREAM_SQL,
+    "session_summary": SESSION_SUMMARY_SQL,
+    "form_funnel_by_channel": FORM_FUNNEL_BY_CHANNEL_SQL,
+    "lead_source_enrichment": LEAD_SOURCE_ENRICHMENT_SQL,
+    "account_linear_credit_by_channel": ACCOUNT_LINEAR_CREDIT_BY_CHANNEL_SQL,
     "clean_events": CLEAN_EVENTS_SQL,
     "visitors": VISITORS_SQL,
     "session_activities": SESSION_ACTIVITIES_SQL,
