@@ -536,6 +536,19 @@ def incremental_activity_stream(spark: SparkSession, root: str) -> DataFrame:
                                            "activity_occurrence", "activity_repeated_at"])
 
 
+def incremental_mart_refresh(spark: SparkSession, root: str, out: str | None = None,
+                             strict: bool = False) -> DataFrame:
+    """Apply the intraday export to the stored tables of the daily one; rows added and removed per table."""
+    from waypoint.plans.incremental import merged_export
+    from waypoint.plans.refresh import refresh
+    from waypoint.sources.events import read_events, table_path
+    daily = read_events(spark, table_path(root, "web_events"), validate=False)
+    intraday = read_events(spark, table_path(root, "web_events_intraday"), validate=False)
+    merged = merged_export(daily, intraday)
+    return refresh(daily, merged.drop("origin"), merged.filter(F.col("origin") == "intraday"),
+                   out or work_dir(spark, "refreshed_tables"), strict)
+
+
 # ---- streaming --------------------------------------------------------------------------
 
 # Each job keeps its table and its progress below ``out``: a further run with the same folder
