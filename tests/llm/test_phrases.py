@@ -1,10 +1,9 @@
-"""Phrase fingerprints: shared interiors, successors, and edits against plain Python."""
+"""Phrase fingerprints: shared interiors at any offset, and likeness of related texts."""
 
-import hashlib
 import random
 
 from tests.llm.texts import sentence
-from waypoint.llm.phrases import edit_report, phrase_names, with_next
+from waypoint.llm.phrases import fingerprint, likeness, phrase_names
 
 
 def test_equal_substrings_share_phrases_at_any_offset():
@@ -16,35 +15,15 @@ def test_equal_substrings_share_phrases_at_any_offset():
         assert len(alone & names[0] & names[1]) > 0.9 * len(alone)
 
 
-def test_report_follows_the_edit(spark, make_docs):
+def test_fingerprints_of_columns(spark, make_docs):
     rng = random.Random(10)
-    texts = [sentence(rng, "north", rng.randint(50, 300)) + " é日" for _ in range(30)]
-    texts[5], texts[6], texts[7], texts[8] = None, "", texts[4], texts[4]
-    docs = make_docs(texts, range=["clash"] * 30, copy=["clash"] * 30).repartition(4)
-    rows = {r.doc_id: r for r in edit_report(docs).collect()}
-    assert len(rows) == 30
-    for i, text in enumerate(texts):
-        text, after = text or "", texts[(i + 1) % 30] or ""
-        half = len(text) // 2
-        edited = text[:len(text) - half] + after[:half]
-        assert rows[i].n_chars == len(text)
-        assert rows[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert 0 <= rows[i].near_next <= 1 and 0 <= rows[i].near_edited <= 1
-    assert rows[7].near_next == 1 and rows[5].fingerprint == rows[6].fingerprint
-    assert rows[7].fingerprint == rows[4].fingerprint == rows[8].fingerprint
-    assert sum(rows[i].near_edited > rows[i].near_next for i in range(9, 29)) >= 19
-    assert edit_report(docs.limit(0)).count() == 0
-    assert edit_report(docs.filter("doc_id = 3")).first().near_next == 1
-
-
-def test_ranges_give_every_row_its_successor(spark):
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    ids = sorted(random.Random(11).sample(range(-500, 10**9), 300)) + [10**12]
-    docs = spark.createDataFrame([(i,) for i in ids], "id long").repartition(5)
-    along = Window.partitionBy("range").orderBy("copy", "id")
-    got = (with_next(docs, "id", ["id"], rows_per_range=7).withColumn("next", F.lead("id").over(along))
-           .filter("not copy").collect())
-    assert {r.id: r.next for r in got} == dict(zip(ids, ids[1:] + ids[:1], strict=True))
-    assert len(got) == len(ids)
+    text = sentence(rng, "north", 400)
+    docs = make_docs([text, text, text[:len(text) // 2] + sentence(rng, "south", 200), sentence(rng, "south", 400),
+                      None, "", "x"])
+    prints = [r.f for r in docs.select("doc_id", fingerprint("text").alias("f")).orderBy("doc_id").collect()]
+    assert prints[0] == prints[1] and prints[4] == prints[5] and len(set(prints)) == 5
+    pairs = [(prints[0], p) for p in prints] + [(prints[4], prints[5]), (None, prints[0])]
+    near = [r.n for r in spark.createDataFrame(pairs, "a string, b string").coalesce(1)
+            .select(likeness("a", "b").alias("n")).collect()]
+    assert near[0] == near[1] == near[7] == 1 and near[8] is None
+    assert 0.3 < near[2] < 0.8 and near[3] < 0.15

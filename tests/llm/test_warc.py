@@ -3,7 +3,7 @@
 import glob
 import gzip
 
-from waypoint.llm.warc import derive_records, digest, plain_text, read_responses, responses_from_pages, write_warc
+from waypoint.llm.warc import derive_records, digest, plain_text, read_responses, write_warc
 
 PAGE = ('<html lang="fr"><head><title>A &amp; b</title><style>p{}</style></head><body><script>x="</p>"</script>'
         '<p>Un <b>café</b></p><!-- no --><a href="/x">two</a><br>3 &lt; 4</body></html>')
@@ -28,12 +28,16 @@ def test_plain_text():
 
 
 def test_derivatives_refer_to_their_response(spark, scratch_dir):
-    pages = spark.createDataFrame([(1, "http://a.example/", PAGE), (2, None, None), (3, "http://b.example/", "")],
-                                  "page_id long, url string, html string")
-    responses = responses_from_pages(pages, "2024-01-01T00:00:00Z")
+    # Made-up responses: a page, one without an address, header and body, and an empty page.
+    header = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8"
+    ids = {i: f"<urn:uuid:{i}>" for i in (1, 2, 3)}
+    responses = spark.createDataFrame(
+        [(ids[1], "http://a.example/", "2024-01-01T00:00:00Z", header, PAGE),
+         (ids[2], None, "2024-01-01T00:00:00Z", None, None),
+         (ids[3], "http://b.example/", "2024-01-01T00:00:00Z", header, "")],
+        "record_id string, target_uri string, date string, http_header string, body string")
     rows = derive_records(responses).collect()
     assert len(rows) == 6 and len({r.record_id for r in rows}) == 6
-    ids = {r.page_id: r.record_id for r in responses.collect()}
     text = next(r for r in rows if r.refers_to == ids[1] and r.type == "conversion")
     about = next(r for r in rows if r.refers_to == ids[1] and r.type == "metadata")
     assert text.block == plain_text(PAGE) and text.length == len(text.block.encode())

@@ -1,17 +1,17 @@
 """The operators applied to a folder of tables: (spark, folder) -> DataFrame.
 
 A folder holds ``documents`` (doc_id, text, lang, source, n_chars),
-``labels`` (doc_id, quality, toxic), ``pages`` (page_id, url, html) and
-``conversations`` (conv_id, turn, role, text) as Parquet.  Jobs that learn
-leave one fold of the documents out, by a checksum of the id, and say which
-rows those are, so that their results can be judged on unseen documents.
+``labels`` (doc_id, quality, toxic) and ``conversations`` (conv_id, turn,
+role, text) as Parquet.  Jobs that learn leave one fold of the documents
+out, by a checksum of the id, and say which rows those are, so that their
+results can be judged on unseen documents.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from waypoint.llm import dialogue, language, mixing, packing, phrases, quality, rules, simhash, toxicity, warc
+from waypoint.llm import dialogue, language, mixing, packing, quality, rules, simhash, toxicity
 from waypoint.llm.samples import fold_of
 
 #: Target shares of the tokens by language.
@@ -54,11 +54,6 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, folder, "documents"))
 
 
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Phrase fingerprint of every document and how it answers to an edit."""
-    return phrases.edit_report(_table(spark, folder, "documents"))
-
-
 def dialogue_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation from the view of each of its speakers."""
     return dialogue.rotate_perspectives(_table(spark, folder, "conversations"))
@@ -72,11 +67,6 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id", *[f"verdict.{c}" for c in (*rules.COUNTS, "base_failed", "kept", "rule")]))
 
 
-def page_derivatives(spark: SparkSession, folder: str) -> DataFrame:
-    """Metadata and plain-text WARC records of every stored page."""
-    return warc.derive_records(warc.responses_from_pages(_table(spark, folder, "pages"), "2024-01-01T00:00:00Z"))
-
-
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document; predicted toxic from 0.7 on."""
     docs, held_out = _table(spark, folder, "documents"), fold_of("doc_id", 3) == 1

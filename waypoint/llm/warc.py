@@ -76,21 +76,11 @@ def record_id(*parts: Column | str) -> Column:
         F.substring(h, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]), F.lit(">"))
 
 
-def responses_from_pages(pages: DataFrame, fetched_at: str) -> DataFrame:
-    """Response records of stored pages (page_id, url, html), as if fetched at one time (ISO 8601, UTC).
+def read_responses(spark: SparkSession, path: str) -> DataFrame:
+    """Response records of WARC files with UTF-8 pages, plain or gzipped.
 
     Returns record_id, target_uri, date, http_header and body.
     """
-    body = F.coalesce("html", F.lit(""))
-    header = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
-                      F.octet_length(body).cast("string"))
-    return pages.select("page_id", record_id(F.lit("response"), "page_id", "url").alias("record_id"),
-                        F.col("url").alias("target_uri"), F.lit(fetched_at).alias("date"),
-                        header.alias("http_header"), body.alias("body"))
-
-
-def read_responses(spark: SparkSession, path: str) -> DataFrame:
-    """Response records of WARC files with UTF-8 pages, plain or gzipped; columns as above, without page_id."""
     raw = spark.read.text(path, lineSep="\r\n\r\nWARC/").select(F.split("value", "\r\n\r\n", 3).alias("part"))
 
     def field(name: str) -> Column:
