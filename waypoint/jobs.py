@@ -23,7 +23,7 @@ from waypoint.plans.attribution import lookback_last_touch as _lookback_last
 from waypoint.plans.attribution import lookback_linear as _lookback_linear
 from waypoint.plans.build import full_build as _full_build
 from waypoint.plans.project import Project
-from waypoint.plans.session_credit import channel_credit, customer_credit, session_credit
+from waypoint.plans.session_credit import channel_credit, customer_credit, daily_linear_credit, session_credit
 from waypoint.session import work_dir, materialize
 from waypoint.sources.tables import stored
 
@@ -293,7 +293,7 @@ def campaign_summary(spark: SparkSession, root: str) -> DataFrame:
 def channel_summary_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily sessions, conversions and linear credit per channel (UTC-5 days)."""
     p = Project(spark, root)
-    return jr.channel_summary_daily(p.activities, p.linear)
+    return jr.channel_summary_daily(p.activities, daily_linear_credit(p.journeys))
 
 
 def landing_page_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -611,3 +611,12 @@ def shapley_channel_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Shapley credit per channel label over converting journeys' channel sets, with reach."""
     from waypoint.plans.shapley import shapley_channels
     return shapley_channels(Project(spark, root).journeys)
+
+
+def visitor_conversion_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Every known visitor's chance of converting in the two weeks after the last export day."""
+    from waypoint.plans.propensity import visitor_propensity
+    p = Project(spark, root)
+    # Export days, not event times: a few device clocks are years off.
+    last_day = p.raw.agg(F.max(F.to_date("event_date", "yyyyMMdd"))).first()[0]
+    return visitor_propensity(p.activities, last_day)

@@ -253,16 +253,17 @@ def campaign_summary(stream: DataFrame, credit: DataFrame) -> DataFrame:
                       F.coalesce("linear_credit", F.lit(0.0)).alias("linear_credit"))
 
 
-def channel_summary_daily(stream: DataFrame, lin: DataFrame) -> DataFrame:
-    """Per reporting day and channel: sessions, conversions and linear credit (non-zero rows)."""
+def channel_summary_daily(stream: DataFrame, credit: DataFrame) -> DataFrame:
+    """Per reporting day and channel: sessions, conversions and linear credit (non-zero rows).
+
+    ``credit`` is the linear credit by day, source and medium.
+    """
     keys = ["day", "source", "medium"]
     sess = _sessions(stream).select(reporting_date("ts").alias("day"), "source", "medium",
                                     F.lit(1).cast("long").alias("sessions"))
     conv = _forms(stream).select(reporting_date("ts").alias("day"), "source", "medium",
                                  F.lit(1).cast("long").alias("conversions"))
-    cred = lin.select(reporting_date("conversion_at").alias("day"), "source", "medium",
-                      F.col("credit_weight").alias("linear_credit"))
-    out = _sum_measures([sess, conv, cred], keys, {
+    out = _sum_measures([sess, conv, credit], keys, {
         "sessions": F.lit(0).cast("long"), "conversions": F.lit(0).cast("long"),
         "linear_credit": F.lit(0.0)})
     return out.filter((F.col("sessions") != 0) | (F.col("conversions") != 0)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from waypoint.operators.sequence import running_sum
 from waypoint.plans.attribution import Journeys
+from waypoint.plans.staging import reporting_date
 
 #: Session ranks of one customer in a chunk.
 CHUNK_RANKS = 100_000
@@ -33,9 +34,17 @@ def session_credit(j: Journeys, conversions: DataFrame | None = None) -> DataFra
     then scales the credit.
     """
     rows = j.credited().withColumn("worth", F.lit(1.0)) if conversions is None else conversions
-    ends = rows.groupBy("customer", F.col("n_before").alias("rank")).agg(
+    return ranked_credit(j.sessions, rows)
+
+
+def ranked_credit(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
+    """As :func:`session_credit`, for any rows that are ranked from 1 on within each customer.
+
+    ``conversions`` has customer, n_before (the last rank before it) and worth.
+    """
+    ends = conversions.groupBy("customer", F.col("n_before").alias("rank")).agg(
         F.count(F.lit(1)).alias("ended"), F.sum("worth").alias("_worth"))
-    marked = (j.sessions.join(ends, ["customer", "rank"], "left")
+    marked = (sessions.join(ends, ["customer", "rank"], "left")
               .withColumn("ended", F.coalesce("ended", F.lit(0)).cast("long"))
               .withColumn("_worth", F.coalesce("_worth", F.lit(0.0))))
     rank, worth = F.col("rank"), F.col("_worth")
@@ -55,6 +64,29 @@ def session_credit(j: Journeys, conversions: DataFrame | None = None) -> DataFra
             .drop("_worth", "_reached_worth", "_opening", "_middle"))
 
 
+def daily_linear_credit(j: Journeys) -> DataFrame:
+    """day, source, medium, linear_credit: linear credit by the conversions' reporting day.
+
+    Every conversion of a day has all of the customer's sessions of earlier
+    days before it, so those are counted by day and channel and meet each
+    later day once.  Only sessions of the same day are credited one by one.
+    """
+    worth = F.lit(1.0) / F.col("n_before")
+    conversions = j.credited().withColumn("day", reporting_date("conversion_at"))
+    sessions = j.sessions.select("customer", "rank", "source", "medium", reporting_date("ts").alias("day"))
+    days = conversions.groupBy("customer", "day").agg(F.sum(worth).alias("_each"))
+    earlier = sessions.groupBy("customer", F.col("day").alias("_session_day"), "source", "medium").agg(
+        F.count(F.lit(1)).alias("_sessions"))
+    from_earlier = (earlier.join(days, "customer").filter(F.col("_session_day") < F.col("day"))
+                    .select("day", "source", "medium", (F.col("_each") * F.col("_sessions")).alias("linear_credit")))
+    ends = conversions.groupBy("customer", "day", F.col("n_before").alias("rank")).agg(F.sum(worth).alias("_worth"))
+    same_day = running_sum(
+        sessions.join(ends, ["customer", "day", "rank"], "left"), ["customer", "day"], [F.col("rank").desc()],
+        F.coalesce("_worth", F.lit(0.0)), "linear_credit", bucket_on="rank", descending=True, chunk_span=CHUNK_RANKS)
+    return (from_earlier.unionByName(same_day.select("day", "source", "medium", "linear_credit"))
+            .groupBy("day", "source", "medium").agg(F.sum("linear_credit").alias("linear_credit")))
+
+
 def customer_credit(credit: DataFrame, keys: Sequence[str] = ("source", "medium")) -> DataFrame:
     """Per customer and ``keys``: credit, and how many conversions each model credits there.
 

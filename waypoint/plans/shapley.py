@@ -16,19 +16,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypoint.functions.channel import channel_label
-from waypoint.operators.temporal import touches_in_range
+from waypoint.operators.sequence import running_sum
 from waypoint.plans.attribution import Journeys
+from waypoint.plans.session_credit import CHUNK_RANKS, ranked_credit
 
 
 def shapley_channels(j: Journeys) -> DataFrame:
     """channel, shapley_credit, converting_journeys, journeys, conversion_rate."""
-    pairs = touches_in_range(j.credited().withColumn("_none", F.lit(0).cast("long")), j.sessions,
-                             "_none", "n_before", j.block)
-    sets = pairs.select("conversion_id", channel_label("touch_source", "touch_medium").alias("channel")).distinct()
-    sizes = sets.groupBy("conversion_id").agg(F.count(F.lit(1)).alias("_size"))
-    credit = (sets.join(sizes, "conversion_id").groupBy("channel")
-              .agg(F.sum(F.lit(1.0) / F.col("_size")).alias("shapley_credit"),
-                   F.count(F.lit(1)).cast("long").alias("converting_journeys")))
+    # A customer's channels in the order of their first session; a conversion reaches the first few of them.
+    firsts = (j.sessions.groupBy("customer", channel_label("source", "medium").alias("channel"))
+              .agg(F.min("rank").alias("pos")))
+    spine = firsts.withColumn("_new", F.lit(1)).unionByName(
+        j.credited().select("customer", F.col("n_before").alias("pos"), F.lit(0).alias("_new")), allowMissingColumns=True)
+    counted = running_sum(spine, ["customer"], ["pos", F.col("_new").desc()], "_new", "_channels",
+                          chunk_span=CHUNK_RANKS)
+    channels = counted.filter("_new = 1").select("customer", "channel", F.col("_channels").alias("rank"))
+    reached = counted.filter("_new = 0").select("customer", F.col("_channels").alias("n_before"), F.lit(1.0).alias("worth"))
+    credit = ranked_credit(channels, reached).groupBy("channel").agg(
+        F.sum("linear").alias("shapley_credit"), F.sum("reached").cast("long").alias("converting_journeys"))
     last_conv = j.conversions.groupBy("customer").agg(F.max("n_upto").alias("_after"))
     tails = (j.sessions.join(last_conv, "customer", "left")
              .filter(F.col("rank") > F.coalesce("_after", F.lit(0)))
