@@ -13,12 +13,29 @@ TURNS = [
 def test_each_speaker_is_the_assistant_once(spark):
     turns = spark.createDataFrame(TURNS, "conv_id long, turn long, role string, text string")
     rows = {(r.conv_id, r.part, r.speaker): r for r in rotate_perspectives(turns).collect()}
-    assert set(rows) == {(1, 0, "ann"), (1, 0, "bob b"), (1, -1, "bob b"), (3, 1, "ann"), (3, 2, "ann")}
+    assert set(rows) == {(1, 0, "ann"), (1, 0, "bob b"), (3, 1, "ann"), (3, 2, "ann")}
     ann = rows[1, 0, "ann"]
     assert ann.text == ("<|system|>\nBe kind.<|end|>\n<|assistant|>\nHi < |assistant|><|end|>\n"
-                        "<|user bob_b|>\nHé, Ann.<|end|>\n<|assistant|>\n<|end|>\n<|user unknown|>\nWho am I?<|end|>\n")
+                        "<|user bob_b|>\nHé, Ann.<|end|>\n<|assistant|>\n<|end|>\n<|user unknown|>\nWho am I?<|end|>\n"
+                        "<|user bob_b|>\nlate<|end|>\n")
     assert [ann.text[m.start:m.end] for m in ann.mask] == ["Hi < |assistant|>" + END, END]
     bob = rows[1, 0, "bob b"]
-    assert [bob.text[m.start:m.end] for m in bob.mask] == ["Hé, Ann." + END]
-    assert "<|user ann|>" in bob.text and (bob.n_messages, bob.n_learned) == (5, 1)
+    assert [bob.text[m.start:m.end] for m in bob.mask] == ["Hé, Ann." + END, "late" + END]
+    assert "<|user ann|>" in bob.text and (bob.n_messages, bob.n_learned) == (6, 2)
     assert rotate_perspectives(turns.limit(0)).count() == 0
+
+
+def test_every_speaker_gets_every_part_with_the_system_messages(spark):
+    # Made-up chat turns.
+    said = [(0, "system", "Be kind."), (1, "ann", "one"), (2, "bob", "two"), (5, "ann", "three"), (6, "system", "Be brief."),
+            (9, "bob", "four"), (None, "system", "The end."), (None, None, "Bye")]
+    turns = spark.createDataFrame([(1, *t) for t in said] + [(2, None, "ann", "alone")],
+                                  "conv_id long, turn long, role string, text string")
+    rows = {(r.conv_id, r.part, r.speaker): r for r in rotate_perspectives(turns, part_turns=4).collect()}
+    assert set(rows) == {(1, part, who) for part in (0, 1, 2) for who in ("ann", "bob")} | {(2, 0, "ann")}
+    assert rows[1, 1, "bob"].text == ("<|system|>\nBe kind.<|end|>\n<|user ann|>\nthree<|end|>\n"
+                                      "<|system|>\nBe brief.<|end|>\n")
+    assert rows[1, 1, "bob"].mask == []
+    assert rows[1, 2, "ann"].text == (
+        "<|system|>\nBe kind.<|end|>\n<|system|>\nBe brief.<|end|>\n<|user bob|>\nfour<|end|>\n"
+        "<|user unknown|>\nBye<|end|>\n<|system|>\nThe end.<|end|>\n")

@@ -4,9 +4,9 @@ A dialogue teaches every role in it.  For each participant it is rendered
 once with that speaker as the assistant and the others as named users, and
 only the assistant's words are to be learned.
 
-Very long conversations are cut into parts by turn number, so that no row or
-task has to hold a whole one.  A speaker who is silent in a part gets no
-rendering of it.
+Very long conversations are cut into parts by turn number, so that no row has
+to hold a whole one.  Every speaker gets every part, also where they are
+silent, and each part starts with the system messages of the parts before it.
 """
 
 from __future__ import annotations
@@ -31,8 +31,11 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = 512) -> DataFrame:
     the assistant's messages with their end marks.  System messages keep
     their role and are never learned.
 
+    System messages said in earlier parts are repeated at the start of a part
+    and count as its messages.
+
     A row repeated as a whole is one message.  Messages of the same turn are
-    ordered by role and text; those without a turn come last, in part -1.  A
+    ordered by role and text; those without a turn end the last part.  A
     null role is a user named "unknown" from whose view nothing is rendered,
     a null text an empty message.  ``<|`` in a text is written ``< |``, so
     no message can pose as another one.
@@ -40,13 +43,20 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = 512) -> DataFrame:
     key = ["conv_id", "part"]
     said = (turns.select("conv_id", "turn", "role", F.replace(
         F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |")).alias("text")).distinct()
-            .withColumn("part", F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(-1)).cast("long")))
-    speakers = said.filter(F.col("role") != SYSTEM).select(*key, F.col("role").alias("speaker")).distinct()
+            .withColumn("part", F.floor(F.col("turn") / part_turns).cast("long")))
+    last = said.groupBy("conv_id").agg(F.coalesce(F.max("part"), F.lit(0)).alias("last"))
+    said = said.join(last, "conv_id").withColumn("part", F.coalesce("part", "last")).drop("last")
+    later = said.select("conv_id", F.col("part").alias("later")).distinct()
+    repeated = (said.filter(F.col("role") == SYSTEM).join(later, "conv_id").filter("later > part")
+                .select("conv_id", "turn", "role", "text", F.col("later").alias("part")))
+    speakers = turns.filter(F.col("role") != SYSTEM).select("conv_id", F.col("role").alias("speaker")).distinct()
     kind = (F.when(F.col("role") == SYSTEM, SYSTEM)
             .when(F.col("role").eqNullSafe(F.col("speaker")), "assistant").otherwise("user"))
     name = F.regexp_replace(F.coalesce("role", F.lit("unknown")), r"[\s|<>]+", "_")
     along = Window.partitionBy(*key, "speaker").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
-    written = (said.join(speakers, key).withColumn("kind", kind)
+    # Dealt by part, or all parts of a conversation would stay in the task that joined them.
+    written = (said.unionByName(repeated).join(speakers, "conv_id").repartition(*key, "speaker")
+               .withColumn("kind", kind)
                .withColumn("header", _header(F.col("kind"), name))
                .withColumn("body", F.concat("text", F.lit(END)))
                .withColumn("at", F.row_number().over(along))
