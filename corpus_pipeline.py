@@ -31,9 +31,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    first = simhash.near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One row of each near-duplicate group: that with the smallest id, or any if none has an id.
+
+    Rows are told apart by numbers of their own, as ids may be missing or repeated.
+    """
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    groups = simhash.near_duplicates(rows.select("row", "doc.text"), doc_id="row").select(
+        F.col("doc_id").alias("row"), "component_id")
+    first = (rows.select("row", "doc.doc_id").join(groups, "row").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
