@@ -14,8 +14,8 @@ from waypoint.llm import language, mixing, packing, rules, simhash
 from waypoint.llm.jobs import LANGUAGE_TARGETS
 from waypoint.session import materialize
 
-#: Below this share of belief a text is no running text of any language we know.
-MIN_LANGUAGE_SCORE = 0.4
+#: Below this certainty, a mean over its windows, a text is no running text of any languages we know.
+MIN_LANGUAGE_CERTAINTY = 0.4
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -25,9 +25,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language of the corpus; those without one are rejected."""
+    """Documents in one or more languages of the corpus; those without one are rejected."""
     found = language.train_language(docs).column("text")
-    return docs.filter((found["language"] != language.UNDETERMINED) & (found["score"] >= MIN_LANGUAGE_SCORE))
+    return docs.filter((found["language"] != language.UNDETERMINED) & (found["certainty"] >= MIN_LANGUAGE_CERTAINTY))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

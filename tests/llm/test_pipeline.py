@@ -3,7 +3,8 @@
 import random
 
 import corpus_pipeline
-from tests.llm.texts import sentence
+from tests.llm.texts import SYLLABLES, sentence
+from waypoint.llm import language
 
 
 def test_one_row_of_each_near_duplicate_group_stays(spark):
@@ -18,3 +19,15 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     found = [tuple(r) for r in kept.collect()]
     assert len(found) == 6 and (3, a, "z") in found
     assert {t for _, t, _ in found} - {d, near} == {a, b, c, "other words here now", b + c}
+
+
+def test_a_text_in_three_languages_stays(spark, make_docs):
+    rng = random.Random(6)
+    langs = [name for name in SYLLABLES for _ in range(80)]
+    texts = [sentence(rng, name, 200) for name in langs]
+    mixed = "".join(sentence(rng, name, 1000)[:10 * language.WINDOW] for name in SYLLABLES)
+    docs = make_docs([*texts, mixed, "12 34 !"], lang=[*langs, None, None])
+    found = language.train_language(docs).column("text")
+    assert docs.filter(f"doc_id = {len(texts)}").select(found["score"]).first()[0] < 0.4
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept == set(range(len(texts) + 1))

@@ -5,6 +5,7 @@ import random
 SYLLABLES = {
     "north": ["ka", "lo", "mi", "ten", "sar", "vel", "dor", "nu"],
     "south": ["zy", "qua", "pho", "xe", "wib", "jut", "gog", "fli"],
+    "west": ["bra", "ceh", "rhu", "osk", "eif", "yam", "hup", "ghi"],
 }
 
 

@@ -5,9 +5,11 @@ each window, filters of several widths slide over embedded bytes, each
 filter keeps its highest answer (max pooling), and a softmax names the
 language.  A text's answer is the mean over its windows, weighed by their
 letters.  Bytes other than letters are read as blanks, so that numbers,
-marks and case tell nothing.
+marks and case tell nothing.  Its certainty is the mean of what each window
+gives its own best language, so a text in several languages can be certain
+although none of them has a high score.
 
-A text that is null or without a letter is ``und`` with score 0.
+A text that is null or without a letter is ``und`` with score and certainty 0.
 """
 
 from __future__ import annotations
@@ -76,27 +78,30 @@ class LanguageModel:
         return out
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        names, scores = [], []
+        names, scores, certain = [], [], []
         for block in text_blocks(texts):
             rows, owner = windows(block)
             weight = (rows != 0).sum(1) + 1e-3
             mean = np.zeros((len(block), len(self.languages)))
-            np.add.at(mean, owner, self.window_posteriors(rows) * weight[:, None])
-            mean /= np.bincount(owner, weight, len(block))[:, None]
+            posteriors, total = self.window_posteriors(rows), np.bincount(owner, weight, len(block))
+            np.add.at(mean, owner, posteriors * weight[:, None])
+            mean /= total[:, None]
+            sure = np.bincount(owner, posteriors.max(1) * weight, len(block)) / total
             known = np.array([has_letter(text) for text in block])
             best = mean.argmax(1)
             names += [self.languages[i] if k else UNDETERMINED for i, k in zip(best, known, strict=True)]
             scores.append(np.where(known, np.clip(mean.max(1), 0, 1), 0))
+            certain.append(np.where(known, np.clip(sure, 0, 1), 0))
         return pa.StructArray.from_arrays(
-            [pa.array(names, pa.string()),
-             pa.array(np.concatenate(scores) if scores else np.zeros(0), pa.float64())],
-            names=["language", "score"])
+            [pa.array(names, pa.string()), *[
+                pa.array(np.concatenate(x) if x else np.zeros(0), pa.float64()) for x in (scores, certain)]],
+            names=["language", "score", "certainty"])
 
     def column(self, text: str | Column = "text") -> Column:
-        """struct(language, score) of a text column."""
+        """struct(language, score, certainty) of a text column."""
         model = self
 
-        @F.arrow_udf("language string, score double")
+        @F.arrow_udf("language string, score double, certainty double")
         def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
                 yield model.predict(texts)
