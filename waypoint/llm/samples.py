@@ -1,9 +1,13 @@
-"""Bounded, repeatable samples of labelled texts for fitting classifiers on the driver."""
+"""Repeatable samples of labelled texts for fitting classifiers on the driver.
+
+A sample is bounded as a whole or for each label value; in the second case it
+grows with the number of values.
+"""
 
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,12 +23,14 @@ def sample_ids(labels: DataFrame, label: str, most: int, each: bool = False) ->
     order = [F.xxhash64("doc_id"), F.col("doc_id"), F.col("label")]
     if not each:
         return rows.orderBy(*order).limit(most)
-    values = [r.label for r in rows.select("label").distinct().orderBy("label").limit(1000).collect()]
-    parts = [rows.filter(F.col("label") == v).orderBy(*order).limit(most) for v in values]
-    out = rows.limit(0)
-    for part in parts:
-        out = out.unionByName(part)
-    return out
+    # Counts by slot of the hash tell which slots hold the lowest ids, so that only those are sorted.
+    rows = rows.withColumn("slot", F.shiftright(F.xxhash64("doc_id"), 52))
+    along = Window.partitionBy("label").orderBy("slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    slots = (rows.groupBy("label", "slot").agg(F.count(F.lit(1)).alias("n"))
+             .withColumn("before", F.sum("n").over(along) - F.col("n")).filter(F.col("before") < most))
+    nth = F.row_number().over(Window.partitionBy("label").orderBy(*order))
+    return (rows.join(slots.select("label", "slot"), ["label", "slot"], "left_semi")
+            .withColumn("nth", nth).filter(F.col("nth") <= most).select("doc_id", "label"))
 
 
 def sampled_texts(docs: DataFrame, ids: DataFrame, *columns: Column) -> pa.Table:
