@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 from tests.llm.texts import sentence
-from waypoint.llm.mixing import fit_rates, mix, repeat_documents
+from waypoint.llm.mixing import domain_model, fit_rates, memberships, mix, repeat_documents
 
 
 def test_expected_tokens_match_the_targets(spark, make_docs):
@@ -36,3 +36,15 @@ def test_rates_stay_nonnegative_where_plain_least_squares_would_not(spark):
     rated = fit_rates(spark.createDataFrame(rows, "doc_id long, tokens long, p0 double, p1 double"), [0.42, 0.58])
     found = rated.agg(F.min("rate"), F.sum(F.expr("tokens * rate * p0")), F.sum(F.expr("tokens * rate * p1"))).first()
     assert found[0] >= 0 and found[1] == pytest.approx(4200, rel=0.01) and found[2] == pytest.approx(5800, rel=0.01)
+
+
+def test_words_end_at_any_white_space(spark, make_docs):
+    rng = random.Random(4)
+    words = sentence(rng, "north", 300).split()
+    texts = [sentence(rng, "south", 300), " ".join(words), "\n".join(words), "\r\n\t".join(words), "\u00a0 ".join(words),
+             " \n\t"]
+    docs = make_docs(texts, domain=["south", "north", None, None, None, None])
+    model = domain_model(docs, docs.select("doc_id", "domain"), ["north", "south"])
+    found = {r.doc_id: r for r in memberships(docs, *model).collect()}
+    assert [found[i].tokens for i in range(6)] == [300] * 5 + [0]
+    assert all(found[i].p0 == pytest.approx(found[1].p0) for i in (2, 3, 4)) and found[1].p0 > 0.9

@@ -29,8 +29,11 @@ STEPS_BETWEEN_WRITES = 8
 
 
 def _words(docs: DataFrame, buckets: int, *keep: Column) -> DataFrame:
-    """One row per word with its hash bucket; a text without a word keeps one row with an empty word."""
-    return (docs.select(*keep, F.explode(F.split(F.coalesce("text", F.lit("")), " ")).alias("word"))
+    """One row per word with its hash bucket; a text without a word keeps a row with an empty word.
+
+    Words end at white space of any kind, in runs of any length.
+    """
+    return (docs.select(*keep, F.explode(F.split(F.coalesce("text", F.lit("")), r"(?U)\s+")).alias("word"))
             .withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("int")))
 
 
