@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from waypoint.llm import dialogue, language, mixing, packing, quality, rules, simhash, toxicity
+from waypoint.llm import dialogue, divergence, jaccard, language, mixing, packing, quality, rules, simhash, toxicity
 from waypoint.llm.samples import fold_of
 
 #: Target shares of the tokens by language.
@@ -73,3 +73,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train_toxicity(docs.filter(~held_out), _table(spark, folder, "labels").filter(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), model.column("text").alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word runs."""
+    return jaccard.similar_groups(_table(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which terms each stands out."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
