@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from waypoint.llm.words import lower_ascii, runs
 from waypoint.session import drop_stage, materialize, work_dir
 
-#: Runs of letters: A-Z, a-z and every character beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: What stands between terms: every ASCII character but letters.
+NO_TERM = r"\x00-\x40\x5B-\x60\x7B-\x7F"
 EVERY_INTEGER = 2 ** 31 - 1
 SHARE_SCALE = 1_000_000_000
 PSEUDO_COUNT = 5
@@ -41,20 +41,20 @@ def term_counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
     A null text, lang or source counts as an empty string.
     """
     spark = docs.sparkSession
-    read = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in GROUP],
-                       runs(lower_ascii("text"), TERM).alias("terms"))
+    read = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in GROUP], "text")
     sizes = materialize(read.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("docs")), "sources")
     # A language with fewer documents cannot keep a term.
     langs = [r["lang"] for r in sizes.groupBy("lang").agg(F.sum("docs").alias("docs"))
              .filter(F.col("docs") >= min_docs).select("lang").orderBy("lang").collect()]
     numbers = spark.createDataFrame(list(enumerate(langs)), "number int, lang string")
-    staged = work_dir(spark, "terms")
-    (read.join(F.broadcast(numbers), "lang").select("number", "source", F.array_append("terms", F.lit(_ALWAYS)).alias("terms"))
-     .write.partitionBy("number").parquet(staged))
+    # One folder per language, so that each vectorizer reads its own documents only.
+    staged = work_dir(spark, "texts")
+    read.join(F.broadcast(numbers), "lang").select("number", "source", "text").write.partitionBy("number").parquet(staged)
     sums = work_dir(spark, "source_terms")
     vectorizer = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_docs, vocabSize=EVERY_INTEGER)
     for number, lang in enumerate(langs):
-        rows = spark.read.schema("source string, terms array<string>").parquet(f"{staged}/number={number}")
+        rows = spark.read.schema("source string, text string").parquet(f"{staged}/number={number}").select(
+            "source", F.array_append(runs(lower_ascii("text"), NO_TERM), F.lit(_ALWAYS)).alias("terms"))
         model = vectorizer.fit(rows)
         vocabulary = spark.createDataFrame(list(enumerate(model.vocabulary)), "index int, term string")
         vector = F.unwrap_udt("vector")

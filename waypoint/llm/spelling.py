@@ -29,13 +29,13 @@ from pyspark.sql import functions as F
 from waypoint.llm.words import lower_ascii, runs
 from waypoint.session import materialize
 
-#: Runs of Latin letters, accented ones included.
-LETTERS = r"[A-Za-zÀ-ÿ]+"
+#: Everything but Latin letters, accented ones included.  Searching for a negated class takes several times as long.
+NO_LETTER = r"\x00-\x40\x5B-\x60\x7B-\xBF\x{100}-\x{10FFFF}"
 
 
 def letter_runs(docs: DataFrame) -> DataFrame:
     """(doc_id, word): every run of Latin letters of every text, A-Z in lower case; none for a null text."""
-    return docs.select("doc_id", F.explode(runs(lower_ascii("text"), LETTERS)).alias("word"))
+    return docs.select("doc_id", F.explode(runs(lower_ascii("text"), NO_LETTER)).alias("word"))
 
 
 class SuffixRanks:

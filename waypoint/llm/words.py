@@ -13,6 +13,10 @@ def lower_ascii(text: str | Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
 
 
-def runs(text: str | Column, pattern: str) -> Column:
-    """All matches of a regular expression, from left to right."""
-    return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+def runs(text: str | Column, others: str) -> Column:
+    """The longest runs of characters that are not in ``others``, a character class without its brackets.
+
+    Splitting takes time in proportion to the text; extracting all matches
+    copies the text for each of them.
+    """
+    return F.array_remove(F.split(text, f"[{others}]+"), "")
