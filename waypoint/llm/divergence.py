@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from waypoint.llm.words import lower_ascii, runs
+from waypoint.llm.words import lower_ascii
 from waypoint.session import drop_stage, materialize, work_dir
 
 #: What stands between terms: every ASCII character but letters.
@@ -31,8 +31,8 @@ SHARE_SCALE = 1_000_000_000
 PSEUDO_COUNT = 5
 GROUP = ("lang", "source")
 
-# Stands in every document of a vectorizer, so that its vocabulary is never empty; no term has a space.
-_ALWAYS = " "
+# Every text is stored with a space in front, so its first term is empty, and no vectorizer lacks a vocabulary.
+_ALWAYS = ""
 
 
 def term_counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
@@ -41,7 +41,8 @@ def term_counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
     A null text, lang or source counts as an empty string.
     """
     spark = docs.sparkSession
-    read = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in GROUP], "text")
+    read = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in GROUP],
+                       F.concat(F.lit(" "), lower_ascii("text")).alias("text"))
     sizes = materialize(read.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("docs")), "sources")
     # A language with fewer documents cannot keep a term.
     langs = [r["lang"] for r in sizes.groupBy("lang").agg(F.sum("docs").alias("docs"))
@@ -54,7 +55,7 @@ def term_counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
     vectorizer = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_docs, vocabSize=EVERY_INTEGER)
     for number, lang in enumerate(langs):
         rows = spark.read.schema("source string, text string").parquet(f"{staged}/number={number}").select(
-            "source", F.array_append(runs(lower_ascii("text"), NO_TERM), F.lit(_ALWAYS)).alias("terms"))
+            "source", F.split("text", f"[{NO_TERM}]+").alias("terms"))
         model = vectorizer.fit(rows)
         vocabulary = spark.createDataFrame(list(enumerate(model.vocabulary)), "index int, term string")
         vector = F.unwrap_udt("vector")
