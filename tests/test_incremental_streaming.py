@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from waypoint.plans import incremental as inc
 from waypoint.plans.project import Project
+from waypoint.plans.refresh import refresh_stream
 from waypoint.sources.events import SchemaMismatch, read_events, table_path
 from waypoint.streaming import jobs as sj
 
@@ -55,17 +56,12 @@ def test_merge_intraday_is_idempotent(spark, root, scratch_dir):
 def test_upserted_stream_equals_stream_of_merged_export(spark, root, scratch_dir):
     daily = read_events(spark, table_path(root, "web_events"))
     intraday = read_events(spark, table_path(root, "web_events_intraday"))
-    path = os.path.join(scratch_dir, "stream")
-    inc.build_stream_table(daily, path, buckets=8)
-    merged = inc.merged_export(daily, intraday)
-    increment = merged.filter(F.col("origin") == "intraday").drop("origin")
+    merged = inc.merged_export(daily, intraday).drop("origin")
     cols = ["activity_id", "ts", "customer", "activity", "feature_json", "activity_occurrence",
             "activity_repeated_at"]
+    want = _multiset(Project(spark, "unused", raw=merged).stream.select(*cols).collect())
     for _ in range(2):
-        inc.upsert_activity_stream(merged.drop("origin"), increment, path, buckets=8)
-        got = _multiset(spark.read.parquet(path).select(*cols).collect())
-        want = _multiset(Project(spark, "unused", raw=merged.drop("origin")).stream.select(*cols).collect())
-        assert got == want
+        assert _multiset(refresh_stream(daily, merged, scratch_dir, buckets=8).select(*cols).collect()) == want
 
 
 def _shards(spark, raw, folder, dates):
@@ -87,7 +83,7 @@ def test_streams_survive_restarts_and_match_batch(spark, raw, scratch_dir):
         sj.stream_clean_events(stream, f"{scratch_dir}/clean", f"{scratch_dir}/ck_clean")
         sj.stream_visitors(stream, f"{scratch_dir}/vis", f"{scratch_dir}/ck_vis", buckets=4)
         sj.stream_session_activities(stream, f"{scratch_dir}/sess", f"{scratch_dir}/ck_sess", buckets=4)
-        sj.stream_last_touch(stream, f"{scratch_dir}/lt", f"{scratch_dir}/lt_store", f"{scratch_dir}/ck_lt",
+        sj.stream_last_touch(stream, f"{scratch_dir}/lt", f"{scratch_dir}/ck_lt",
                              buckets=4)
     cols = ["event_timestamp", "event_name", "user_pseudo_id", "session_uid", "source", "medium"]
     assert (_multiset(spark.read.parquet(f"{scratch_dir}/clean").select(*cols).collect())

@@ -130,13 +130,10 @@ def read_event_shards(spark: SparkSession, root: str) -> DataFrame:
     return raw_reports.event_shards(Project(spark, root, validate_schema=True).raw)
 
 
-def raw_event_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Fault counts per shard date and rule; faulty rows are written to a quarantine table."""
-    p = Project(spark, root)
-    checked = raw_reports.validation_reasons(p.raw).transform(materialize)
-    (checked.filter(F.size("reasons") > 0)
-     .write.mode("overwrite").parquet(f"{work_dir(spark, 'raw_event_quarantine')}/quarantine"))
-    return raw_reports.validation_counts(checked)
+def raw_event_validation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Fault counts per shard date and rule; faulty rows are stored in ``<out>/quarantine/raw_events``."""
+    faulty = raw_reports.validation_reasons(Project(spark, root).raw).filter(F.size("reasons") > 0)
+    return raw_reports.validation_counts(_stored(faulty, out, "quarantine", "raw_events"))
 
 
 def duplicate_raw_events(spark: SparkSession, root: str) -> DataFrame:
@@ -360,11 +357,11 @@ def revenue_weighted_channel_credit(spark: SparkSession, root: str) -> DataFrame
     return val.revenue_weighted_credit(p.journeys, val.conversion_values(p.raw))
 
 
-def gclid_conversion_export(spark: SparkSession, root: str) -> DataFrame:
-    """Paid-click last-touch conversions, also exported as files per conversion date."""
+def gclid_conversion_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Paid-click last-touch conversions, also exported to ``<out>/export`` as files per conversion date."""
     p = Project(spark, root)
     rows = val.gclid_conversions(p.journeys, val.conversion_values(p.raw)).transform(materialize)
-    val.export_by_date(rows, f"{work_dir(spark, 'gclid_export')}/export")
+    val.export_by_date(rows, f"{out or work_dir(spark, 'gclid_export')}/export")
     return rows
 
 
@@ -417,12 +414,11 @@ def full_build(spark: SparkSession, root: str, out: str | None = None) -> DataFr
 
 # ---- identity from contacts -----------------------------------------------------------
 
-def contact_email_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Normalised and validated contact e-mails; non-valid contacts are quarantined."""
+def contact_email_validation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Normalised and validated contact e-mails; other contacts are stored in ``<out>/quarantine/contacts``."""
     p = Project(spark, root)
     checked = contacts.validate_contacts(p.contacts).transform(materialize)
-    (checked.filter(F.col("status") != "valid")
-     .write.mode("overwrite").parquet(f"{work_dir(spark, 'contact_quarantine')}/quarantine"))
+    _stored(checked.filter(F.col("status") != "valid"), out, "quarantine", "contacts")
     return checked.select("contact_id", "email_normalized", "domain", "status")
 
 
@@ -520,33 +516,31 @@ def incremental_clean_events(spark: SparkSession, root: str, out: str | None = N
     return read_clean_shards(spark, out)
 
 
-def incremental_activity_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The activity stream of the daily export, upserted with the merged intraday increment."""
-    from waypoint.plans.incremental import (build_stream_table, merged_export,
-                                            read_stream_table, upsert_activity_stream)
+def _exports(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The daily export, and the same with intraday rows of dates that it lacks."""
+    from waypoint.plans.incremental import merged_export
     from waypoint.sources.events import read_events, table_path
-    daily = read_events(spark, table_path(root, "web_events"), validate=False)
-    intraday = read_events(spark, table_path(root, "web_events_intraday"), validate=False)
-    path = f"{work_dir(spark, 'incremental_stream')}/activity_stream"
-    build_stream_table(daily, path)
-    merged = merged_export(daily, intraday)
-    increment = merged.filter(F.col("origin") == "intraday").drop("origin")
-    upsert_activity_stream(merged.drop("origin"), increment, path)
-    return read_stream_table(spark, path, ["activity_id", "ts", "customer", "activity", "feature_json",
-                                           "activity_occurrence", "activity_repeated_at"])
+    daily, intraday = (read_events(spark, table_path(root, t), validate=False)
+                       for t in ("web_events", "web_events_intraday"))
+    return daily, merged_export(daily, intraday).drop("origin")
+
+
+def incremental_activity_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The activity stream kept in ``out``, brought up to date with the daily and intraday exports.
+
+    A further run with the same ``out`` builds again only what changed since.
+    """
+    from waypoint.plans.refresh import refresh_stream
+    stream = refresh_stream(*_exports(spark, root), out or work_dir(spark, "incremental_stream"))
+    return stream.select("activity_id", "ts", "customer", "activity", "feature_json",
+                         "activity_occurrence", "activity_repeated_at")
 
 
 def incremental_mart_refresh(spark: SparkSession, root: str, out: str | None = None,
                              strict: bool = False) -> DataFrame:
-    """Apply the intraday export to the stored tables of the daily one; rows added and removed per table."""
-    from waypoint.plans.incremental import merged_export
+    """Bring the tables kept in ``out`` up to date with the exports; rows added and removed per table."""
     from waypoint.plans.refresh import refresh
-    from waypoint.sources.events import read_events, table_path
-    daily = read_events(spark, table_path(root, "web_events"), validate=False)
-    intraday = read_events(spark, table_path(root, "web_events_intraday"), validate=False)
-    merged = merged_export(daily, intraday)
-    return refresh(daily, merged.drop("origin"), merged.filter(F.col("origin") == "intraday"),
-                   out or work_dir(spark, "refreshed_tables"), strict)
+    return refresh(*_exports(spark, root), out or work_dir(spark, "refreshed_tables"), strict)
 
 
 # ---- streaming --------------------------------------------------------------------------
@@ -602,7 +596,7 @@ def streaming_last_touch(spark: SparkSession, root: str, out: str | None = None)
     """Last-touch credit maintained from the stream."""
     from waypoint.streaming.jobs import read_sink, stream_last_touch
     sink, ck = _stream_dirs(spark, out, "streaming_last_touch")
-    stream_last_touch(_events_stream(spark, root), sink, f"{sink}-events", ck)
+    stream_last_touch(_events_stream(spark, root), sink, ck)
     return read_sink(spark, sink, ["conversion_id", "session_uid", "customer", "source", "medium",
                                              "campaign", "activity_at", "conversion_at", "credit_weight"])
 
@@ -618,5 +612,5 @@ def visitor_conversion_propensity(spark: SparkSession, root: str) -> DataFrame:
     from waypoint.plans.propensity import visitor_propensity
     p = Project(spark, root)
     # Export days, not event times: a few device clocks are years off.
-    last_day = p.raw.agg(F.max(F.to_date("event_date", "yyyyMMdd"))).first()[0]
+    last_day = p.raw.agg(F.max(F.try_to_date("event_date", "yyyyMMdd"))).first()[0]
     return visitor_propensity(p.activities, last_day)

@@ -3,10 +3,10 @@
 * :func:`publish_view` / :func:`publish_table` - the staging and activity
   layers are views; identity, attribution and marts are tables, one folder
   (namespace) per layer, replaced on every run so a rerun never appends.
-* :func:`upsert_buckets` - a key-based upsert on plain Parquet: rows are
-  stored in hash buckets of their key (a partition column); an upsert
-  rewrites only the buckets that hold changed keys, using dynamic
-  partition overwrite, so its cost follows the change, not the table.
+* :func:`upsert_buckets` - a key-based upsert into a table of its own
+  :class:`~waypoint.sources.snapshots.TableSet`: it rewrites only the
+  buckets that hold changed keys, so its cost follows the change, not the
+  table, and it shows in one step.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from waypoint.session import materialize
+from waypoint.sources.snapshots import TableSet
 
-BUCKET = "_bucket"
+#: Name of an upserted table within its set.
+ROWS = "rows"
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -38,11 +38,6 @@ def stored(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(publish_table(df, root, layer, name))
 
 
-def bucket_of(keys: Sequence[str], buckets: int):
-    """Hash bucket of a (possibly NULL) key tuple."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -65,45 +60,16 @@ def upsert_buckets(changes: DataFrame, path: str, keys: Sequence[str], buckets:
     """Replace rows of ``path`` whose ``keys`` appear in ``changes`` (or ``deletes``).
 
     ``changes`` holds the new version of every changed key; keys listed in
-    ``deletes`` (same key columns) are removed.  Only buckets touched by a
-    change are read and rewritten.  Replaying the same upsert gives the
-    same table.  Keys are matched NULL-safely.
+    ``deletes`` (same key columns) are removed.  Readers see the table before
+    or after the upsert, never in between.  Replaying the same upsert gives
+    the same table.  Keys are matched NULL-safely.
     """
-    spark = changes.sparkSession
-    staged = changes.withColumn(BUCKET, bucket_of(keys, buckets))
-    if deletes is not None:
-        gone = deletes.select(*keys).withColumn(BUCKET, bucket_of(keys, buckets))
-    else:
-        gone = None
-    if has_files(spark, path):
-        current = spark.read.parquet(path)
-        touched = staged.select(BUCKET)
-        if gone is not None:
-            touched = touched.unionByName(gone.select(BUCKET))
-        touched = touched.distinct()
-        in_touched = current.join(touched, BUCKET, "left_semi")
-        replaced = staged.select(*keys)
-        if gone is not None:
-            replaced = replaced.unionByName(gone.select(*keys))
-        cond = None
-        for k in keys:
-            c = in_touched[k].eqNullSafe(replaced[k])
-            cond = c if cond is None else cond & c
-        kept = in_touched.join(replaced, cond, "left_anti")
-        merged = kept.unionByName(staged.select(*kept.columns))
-        # Materialise before overwriting the buckets the rows were read from.
-        merged = merged.transform(materialize)
-        left = {r[BUCKET] for r in merged.select(BUCKET).distinct().collect()}
-        emptied = [r[BUCKET] for r in touched.collect() if r[BUCKET] not in left]
-    else:
-        emptied = []
-        merged = staged
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-    for bucket in emptied:  # dynamic overwrite leaves a bucket alone that gets no row
-        (spark.read.schema(merged.schema).parquet(f"{path}/{BUCKET}={bucket}").limit(0).drop(BUCKET)
-         .coalesce(1).transform(materialize).write.mode("overwrite").parquet(f"{path}/{BUCKET}={bucket}"))
-
-
-def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+    tables = TableSet(changes.sparkSession, path, buckets)
+    tables.put(ROWS, changes, keys, deletes)
+    tables.commit()
+
+
+def read_bucketed(spark: SparkSession, path: str) -> DataFrame | None:
+    """The upserted table at ``path``, or None if there is none yet."""
+    tables = TableSet(spark, path)
+    return tables.read(ROWS) if ROWS in tables.tables else None

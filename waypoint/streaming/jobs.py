@@ -10,10 +10,9 @@ any point without losing or repeating rows:
   aggregations in update mode whose changed rows are upserted into a
   bucketed Parquet table (a replayed micro-batch writes the same rows);
 * last-touch credit keeps each customer's clean session and form events
-  in a table (written per micro-batch, so a replay overwrites its own
-  part) and recomputes the credit of the customers a micro-batch touches
-  with the batch attribution operators, so a late session revises credit
-  already emitted.
+  in a table bucketed by customer, and recomputes the credit of the
+  customers a micro-batch names with the batch attribution operators, so a
+  late session revises credit already emitted.
 
 No watermark drops late rows: every row counts in its own window or key, however late.
 """
@@ -31,7 +30,9 @@ from waypoint.plans.attribution import Journeys, last_touch
 from waypoint.plans.identity import visitors as build_visitors
 from waypoint.plans.staging import clean_events
 from waypoint.schemas import RAW_EVENTS
-from waypoint.sources.tables import has_files, read_bucketed, upsert_buckets
+from waypoint.session import materialize
+from waypoint.sources.snapshots import TableSet
+from waypoint.sources.tables import ROWS, has_files, read_bucketed, upsert_buckets
 
 
 #: Types of sink columns that are not strings.
@@ -68,7 +69,7 @@ def stream_clean_events(raw: DataFrame, sink: str, checkpoint: str,
 
 
 def stream_visitors(raw: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
-                    buckets: int = 16) -> StreamingQuery:
+                    buckets: int = 64) -> StreamingQuery:
     """Keep first and last seen per visitor current in a bucketed sink."""
     agg = (clean_events(raw).groupBy("user_pseudo_id")
            .agg(F.min("event_timestamp").alias("first_seen_at"),
@@ -85,7 +86,7 @@ def stream_visitors(raw: DataFrame, sink: str, checkpoint: str, available_now: b
 
 
 def stream_session_activities(raw: DataFrame, sink: str, checkpoint: str,
-                              available_now: bool = True, buckets: int = 16) -> StreamingQuery:
+                              available_now: bool = True, buckets: int = 64) -> StreamingQuery:
     """One session_started activity per session key, replaced when an earlier start arrives."""
     carried = ["event_timestamp", *TIE_BREAK, "user_pseudo_id"]
     agg = (clean_events(raw).filter(F.col("event_name") == "session_start")
@@ -109,7 +110,7 @@ def stream_session_activities(raw: DataFrame, sink: str, checkpoint: str,
 
 
 def stream_hourly_channel_sessions(raw: DataFrame, sink: str, checkpoint: str,
-                                   available_now: bool = True, buckets: int = 16) -> StreamingQuery:
+                                   available_now: bool = True, buckets: int = 64) -> StreamingQuery:
     """Session starts per channel in hourly event-time windows; late rows update their window."""
     agg = (clean_events(raw).filter(F.col("event_name") == "session_start")
            .groupBy(F.window("event_timestamp", "1 hour").alias("w"), "source", "medium")
@@ -125,30 +126,37 @@ def stream_hourly_channel_sessions(raw: DataFrame, sink: str, checkpoint: str,
     return _run(writer, available_now)
 
 
-def stream_last_touch(raw: DataFrame, sink: str, store: str, checkpoint: str,
-                      available_now: bool = True, buckets: int = 16) -> StreamingQuery:
-    """Last-touch credit upserted per customer as sessions and conversions arrive."""
-    events = raw.filter(F.col("event_name").isin("session_start", "form_submit"))
+def stream_last_touch(raw: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
+                      buckets: int = 64) -> StreamingQuery:
+    """Last-touch credit upserted per customer as sessions and conversions arrive.
+
+    The sink keeps each customer's events next to the credit, both in buckets
+    by customer, and a micro-batch reads and rewrites the buckets of the
+    customers it names.  Both change in one step, and events carry the number
+    of their micro-batch, so that a replay takes the place of the first try.
+    """
+    events = raw.filter(F.col("event_name").isin("session_start", "form_submit") & F.col("user_pseudo_id").isNotNull())
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{store}/epoch={epoch}")
-        history = spark.read.parquet(store).select(*RAW_EVENTS.fieldNames())
-        touched = batch.select("user_pseudo_id").filter(F.col("user_pseudo_id").isNotNull()).distinct()
-        mine = history.join(touched, "user_pseudo_id", "left_semi")
-        clean = clean_events(mine)
-        vis = build_visitors(clean)
-        stream = activity_stream(session_feeder(clean), form_feeder(clean), visitors=vis)
-        credit = last_touch(Journeys(stream))
-        upsert_buckets(credit, sink, ["customer"], buckets,
-                       deletes=touched.select(F.col("user_pseudo_id").alias("customer")))
+        tables = TableSet(batch.sparkSession, sink, buckets)
+        arrived = clean_events(batch).withColumn("epoch", F.lit(epoch)).transform(materialize)
+        touched = arrived.select("user_pseudo_id").distinct()
+        if "events" in tables.tables:
+            known = tables.rows_with("events", touched).filter(F.col("epoch") != epoch)
+            arrived = known.unionByName(arrived).transform(materialize)
+        clean = arrived.drop("epoch")
+        stream = activity_stream(session_feeder(clean), form_feeder(clean), visitors=build_visitors(clean))
+        tables.put("events", arrived, ["user_pseudo_id"])
+        tables.put(ROWS, last_touch(Journeys(stream)), ["customer"], touched.withColumnRenamed("user_pseudo_id", "customer"))
+        tables.commit()
 
     writer = (events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert))
     return _run(writer, available_now)
 
 
 def read_sink(spark: SparkSession, sink: str, columns) -> DataFrame:
-    """Current content of an upserted sink (empty if nothing was written yet)."""
-    if not has_files(spark, sink):
+    """Current content of a sink (empty if nothing was written yet)."""
+    upserted = read_bucketed(spark, sink)
+    if upserted is None and not has_files(spark, sink):
         return spark.createDataFrame([], ", ".join(f"{c} {SINK_TYPES.get(c, 'string')}" for c in columns))
-    return read_bucketed(spark, sink).select(*columns)
+    return (spark.read.parquet(sink) if upserted is None else upserted).select(*columns)
