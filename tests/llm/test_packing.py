@@ -6,6 +6,7 @@ import zlib
 from itertools import groupby
 
 import numpy as np
+from pyspark.sql import functions as F
 from tests.llm.texts import sentence
 from tokenizers import Tokenizer
 from waypoint.llm.packing import balanced, pack, pack_documents
@@ -17,9 +18,9 @@ def test_every_token_has_one_place(spark, make_docs):
     texts = [None, "", sentence(rng, "north", 30_000)]
     texts += [sentence(rng, "south", rng.randint(1, 900)) for _ in range(150)]
     texts += ["".join(rng.choice(letters) for _ in range(rng.randrange(80))) for _ in range(200)]
+    texts += ["before <|startoftext|>After<|endoftext|> x", "<|ENDOFTEXT|>", "<|endoftext|>" * 3, "< |endoftext|>"]
     docs = make_docs(texts, length=["clash"] * len(texts), group=["clash"] * len(texts))
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    tokenizer.encode_special_tokens = True
     ids = [[*e.ids, 2] for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
     rows = pack_documents(docs, group_windows=8).collect()
     for doc, pieces in groupby(sorted(rows, key=lambda r: (r.doc_id, r.start)), lambda r: r.doc_id):
@@ -51,3 +52,12 @@ def test_differencing_balances_and_respects_the_capacity():
     number, offset = pack(lengths, 100)
     assert np.bincount(number, lengths).max() <= 100 and len(set(number)) == 4
     assert len(pack(np.zeros(0, np.int64), 100)[0]) == 0
+
+
+def test_copies_of_one_row_spread_over_groups(spark):
+    docs = spark.createDataFrame([(1, "the same short text " * 20)], "doc_id long, text string")
+    copies = docs.crossJoin(spark.range(4000)).select("doc_id", "text")
+    rows = pack_documents(copies, group_windows=8).groupBy((F.col("sequence_id") / 2**32).cast("int").alias("g")).agg(
+        F.sum("length").alias("tokens")).collect()
+    total = sum(r.tokens for r in rows)
+    assert len(rows) > 5 and max(r.tokens for r in rows) < 1.5 * total / len(rows)

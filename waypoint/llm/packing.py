@@ -18,6 +18,7 @@ from __future__ import annotations
 import heapq
 import math
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -89,13 +90,15 @@ class RunTokens:
     """Token ids of texts by way of their distinct runs (see :func:`runs`).
 
     For tokenizers that read text in lower case, drop white space and mark
-    the last token of each word with ``</w>``.  The strings of special tokens
-    are ordinary text where a document has them.
+    the last token of each word with ``</w>``.  A text that holds the string of
+    a special token is tokenised as a whole.
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer, self.plain = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content.encode()) for t in self.plain.get_added_tokens_decoder().values()]
+        self.special = re.compile(b"|".join(added) or b"(?!)", re.IGNORECASE)
         self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self._forget()
@@ -129,6 +132,13 @@ class RunTokens:
 
     def encode(self, block: list[bytes]) -> list[np.ndarray]:
         """uint32 ids of each text."""
+        found = self._encode_runs(block)
+        for i, text in enumerate(block):
+            if self.special.search(text):
+                found[i] = np.array(self.plain.encode(text.decode(), add_special_tokens=False).ids, np.uint32)
+        return found
+
+    def _encode_runs(self, block: list[bytes]) -> list[np.ndarray]:
         if len(self.keys) > KNOWN_RUNS:
             self._forget()
         data, starts = joined(block)
@@ -251,12 +261,15 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, window: int =
     ``docs`` has doc_id and text.  ``tokenizer`` is the path of a tokenizer
     definition; by default word_bpe_49k.json in the folder TOKENIZER_DIR.
     Groups hold about ``group_windows`` windows, so at most one in so many
-    windows is mostly padding.
+    windows is mostly padding.  Pieces are dealt to groups by a number of their
+    own, so repeated rows spread like any others.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
         definition = file.read()
-    pieces = materialize(tokenised_pieces(docs, definition, window, piece, end_id), "pieces")
+    # The numbers are written with the pieces, so a repeated task deals them as before.
+    pieces = materialize(tokenised_pieces(docs, definition, window, piece, end_id)
+                         .withColumn("piece", F.monotonically_increasing_id()), "pieces")
     total = pieces.agg(F.sum("length")).first()[0] or 0
     groups = max(1, round(total / (window * group_windows)))
 
@@ -267,7 +280,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, window: int =
         rows["offset"] = offset
         return rows
 
-    out = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
+    out = T.StructType([*pieces.drop("piece").schema.fields, T.StructField("sequence_id", T.LongType()),
                         T.StructField("offset", T.LongType())])
-    spread = F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups))
-    return pieces.withColumn("group", spread).groupBy("group").applyInPandas(packed, out)
+    spread = F.pmod(F.xxhash64("piece"), F.lit(groups))
+    return pieces.withColumn("group", spread).drop("piece").groupBy("group").applyInPandas(packed, out)
