@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from waypoint.session import materialize
 from waypoint.sources.snapshots import TableSet
 
 #: Name of an upserted table within its set.
@@ -65,6 +66,9 @@ def upsert_buckets(changes: DataFrame, path: str, keys: Sequence[str], buckets:
     the same table.  Keys are matched NULL-safely.
     """
     tables = TableSet(changes.sparkSession, path, buckets)
+    if deletes is not None:
+        changes = changes.transform(materialize)
+        deletes = changes.select(*keys).unionByName(deletes.select(*keys))
     tables.put(ROWS, changes, keys, deletes)
     tables.commit()
 
