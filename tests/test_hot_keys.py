@@ -25,6 +25,7 @@ def test_stream_and_credit_equal_with_forced_chunks(pair):
     assert _rows(plain.stream) == _rows(chunked.stream)
     assert _rows(plain.linear) == _rows(chunked.linear)
     assert _rows(plain.last_touch) == _rows(chunked.last_touch)
+    assert _rows(plain.first_touch) == _rows(chunked.first_touch)
 
 
 def test_timeline_fallback_equals_stream_counts(pair):

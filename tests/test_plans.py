@@ -30,3 +30,7 @@ def test_clean_events_scan_is_pruned_and_filtered(project):
     assert "PushedFilters: [In(event_name" in plan
     assert "user_id" not in plan.split("ReadSchema:")[1].split("\n")[0]
     assert "traffic_source:struct<name" not in plan
+
+
+def test_first_touch_needs_no_join(project):
+    assert "Join" not in _plan(project.first_touch)

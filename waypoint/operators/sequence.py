@@ -61,7 +61,8 @@ def assign_chunks(df: DataFrame, keys: Sequence[str], bucket_on: str, descending
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                 value: Column | str | dict, out: str | None, bucket_on: str | None = None,
                 descending: bool = False, chunk_span: int = DEFAULT_CHUNK_SPAN,
-                next_of: str | None = None, next_out: str | None = None) -> DataFrame:
+                next_of: str | None = None, next_out: str | None = None,
+                first_of: Column | None = None, first_out: str | None = None) -> DataFrame:
     """Add ``out`` = running sum of ``value`` within ``keys`` in ``order`` (inclusive).
 
     ``order`` must be a total order within a key for the result to be
@@ -72,7 +73,9 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     (``out`` is then ignored); whole numbers sum to a long, others to a double.  With ``next_of``, also add
     ``next_out`` = that column on the following row of the key (NULL for
     the last row), found inside the chunk or, at a chunk's end, from the
-    first row of the key's next chunk.
+    first row of the key's next chunk.  With ``first_of``, also add
+    ``first_out`` = the first value of that expression that is not NULL, up to
+    and including each row; chunks hand it on as they do their sums.
     """
     bucket_on = bucket_on or (order[0] if isinstance(order[0], str) else None)
     if bucket_on is None:
@@ -93,6 +96,12 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
                  .withColumn("_chunk_first", F.first(F.col(next_of)).over(
                      in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
         aggs.append(F.first("_chunk_first").alias("_chunk_first"))
+    if first_of is not None:
+        whole = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        local = (local.withColumn("_candidate", first_of)
+                 .withColumn("_first_so_far", F.first("_candidate", ignorenulls=True).over(upto))
+                 .withColumn("_first_of_chunk", F.first("_candidate", ignorenulls=True).over(whole)).drop("_candidate"))
+        aggs.append(F.first("_first_of_chunk").alias("_first_of_chunk"))
     # Grouping on the window's own partition keys: no further shuffle of the rows.
     totals = local.groupBy(_KEY, _CHUNK).agg(*aggs)
     over_chunks = Window.partitionBy(_KEY).orderBy(_CHUNK)
@@ -102,6 +111,8 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
         for i in range(len(sums))]
     if next_of:
         carried.append(F.lead("_chunk_first").over(over_chunks).alias("_next_chunk_first"))
+    if first_of is not None:
+        carried.append(F.first("_first_of_chunk", ignorenulls=True).over(preceding).alias("_first_before"))
     offsets = totals.select(*carried)
     joined = local.join(offsets, [_KEY, _CHUNK], "inner")
     result = joined
@@ -112,6 +123,9 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
                                                     F.col("_next_in_chunk.v"))
                                    .otherwise(F.col("_next_chunk_first")))
         result = result.drop("_next_in_chunk", "_chunk_first", "_next_chunk_first")
+    if first_of is not None:
+        result = (result.withColumn(first_out, F.coalesce("_first_before", "_first_so_far"))
+                  .drop("_first_before", "_first_so_far", "_first_of_chunk"))
     internal = [c for i in range(len(sums)) for c in (f"{_LOCAL}{i}", f"{_OFFSET}{i}", f"_value{i}")]
     return result.drop(_CHUNK, _KEY, *internal)
 

@@ -97,6 +97,9 @@ def form_feeder(events: DataFrame, visitors: DataFrame | None = None) -> DataFra
     return activity_feeder(events, FORM_SUBMITTED, "form_submit", visitors)
 
 
+# What a credit table says about a session.
+TOUCH_COLUMNS = ("session_uid", "source", "medium", "campaign", "ts")
+
 # Order of activity kinds at one microsecond in a customer's timeline: a conversion sorts
 # before a session that starts at the same instant, which is therefore not "before" it.
 TIMELINE_KINDS = (FORM_SUBMITTED, SESSION_STARTED)
@@ -110,16 +113,19 @@ def add_occurrences(feeders: DataFrame, chunk_span: int = DEFAULT_CHUNK_SPAN,
     ordered by ts, kind, session key) yields a running count per kind: a
     row's own count is its occurrence number, and a conversion's count of
     sessions is ``sessions_before``, the number of the customer's sessions
-    strictly earlier - what every attribution model needs.  NULL customers
-    form one group, as in a window.
+    strictly earlier - what every attribution model needs.  The same pass
+    hands each conversion the customer's first session as ``first_session``,
+    NULL if there is none before it.  NULL customers form one group, as in a
+    window.
     """
     kind = F.lit(len(kinds))
     for i, name in reversed(list(enumerate(kinds))):
         kind = F.when(F.col("activity") == name, F.lit(i)).otherwise(kind)
     staged = feeders.withColumn("_kind", kind)
     sums = {f"_upto{i}": (F.col("activity") == name).cast("int") for i, name in enumerate(kinds)}
+    first = F.when(F.col("activity") == SESSION_STARTED, F.struct(*TOUCH_COLUMNS))
     counted = running_sum(staged, ["customer"], ["ts", "_kind", "session_uid"], sums, None,
-                          chunk_span=chunk_span)
+                          chunk_span=chunk_span, first_of=first, first_out="first_session")
     occurrence = F.lit(None).cast("long")
     for i, name in enumerate(kinds):
         occurrence = F.when(F.col("activity") == name, F.col(f"_upto{i}")).otherwise(occurrence)
@@ -128,7 +134,8 @@ def add_occurrences(feeders: DataFrame, chunk_span: int = DEFAULT_CHUNK_SPAN,
     numbered = numbered.withColumn(
         "sessions_before", F.when(F.col("activity") == FORM_SUBMITTED, F.col(session_count))
         if session_count else F.lit(None).cast("long"))
-    numbered = numbered.drop("_kind", *sums)
+    numbered = numbered.withColumn(
+        "first_session", F.when(F.col("activity") == FORM_SUBMITTED, F.col("first_session"))).drop("_kind", *sums)
     return next_in_sequence(numbered, ["customer", "activity"], "activity_occurrence", "ts",
                             "activity_repeated_at")
 

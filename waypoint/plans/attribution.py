@@ -7,7 +7,7 @@ serve many conversions.  Conversions without an earlier session get no
 credit row.  All four models share one ranked timeline
 (:class:`Journeys`), so the stream is scanned and shuffled once:
 
-* first touch  - session rank 1;
+* first touch  - session rank 1, carried along the timeline;
 * last touch   - session rank n (n = sessions strictly before);
 * linear       - ranks 1..n, 1/n each;
 * position     - ranks 1..n, 0.4 to the first and last, 0.2/(n-2) to each
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from waypoint.operators.sequence import DEFAULT_CHUNK_SPAN
 from waypoint.operators.temporal import (DEFAULT_BLOCK, INCLUSIVE, STRICT, session_at_rank,
                                          session_timeline, touches_in_range)
-from waypoint.plans.activity import FORM_SUBMITTED, SESSION_STARTED, with_features
+from waypoint.plans.activity import FORM_SUBMITTED, SESSION_STARTED, TOUCH_COLUMNS, with_features
 from waypoint.session import materialize
 
 CREDIT_COLUMNS = ("conversion_id", "session_uid", "customer", "source", "medium", "campaign",
@@ -61,7 +61,8 @@ class Journeys:
                                F.col("activity_repeated_at").alias("next_conversion_at"),
                                *[F.col(c).alias(f"conv_{c}") for c in
                                  ("session_uid", "source", "medium", "campaign", "gclid", "form_id")],
-                               *[F.col(c).alias("n_before") for c in wide.columns if c == "sessions_before"]))
+                               *[F.col(c).alias("n_before") for c in wide.columns if c == "sessions_before"],
+                               *[c for c in wide.columns if c == "first_session"]))
         if "n_before" in conversions.columns:
             self._from_stream(wide, sessions, conversions, inclusive, lookback_days)
         else:
@@ -136,8 +137,15 @@ def _credit(rows: DataFrame, weight) -> DataFrame:
 
 
 def first_touch(j: Journeys) -> DataFrame:
-    """Full credit to the customer's earliest session strictly before the conversion."""
-    rows = session_at_rank(j.credited().withColumn("_first", F.lit(1).cast("long")), j.sessions, "_first")
+    """Full credit to the customer's earliest session strictly before the conversion.
+
+    Conversions of a stream built in one pass carry that session with them;
+    others look it up by its rank.
+    """
+    if "first_session" in j.conversions.columns:
+        rows = j.credited().select("*", *[F.col(f"first_session.{c}").alias(f"touch_{c}") for c in TOUCH_COLUMNS])
+    else:
+        rows = session_at_rank(j.credited().withColumn("_first", F.lit(1).cast("long")), j.sessions, "_first")
     return _credit(rows, F.lit(1.0))
 
 
