@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 def lower_ascii(text: str | Column) -> Column:
     """The text with A-Z in lower case and everything else as it is; null is an empty text."""
-    return F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
+    text = F.coalesce(text, F.lit(""))
+    # Many texts are ASCII only, where lower() does the same in a third of the time.
+    return (F.when(F.octet_length(text) == F.char_length(text), F.lower(text))
+            .otherwise(F.translate(text, ascii_uppercase, ascii_lowercase)))
 
 
 def runs(text: str | Column, others: str) -> Column:
