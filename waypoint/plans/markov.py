@@ -14,26 +14,34 @@ path arrays:
   inside a non-converting tail;
 * ``last channel -> conversion`` / ``-> null``.
 
-Only the aggregated transition matrix - one row per pair of channel
-labels, independent of the number of events - is brought to the driver,
-where the absorption probabilities are solved with numpy.
+The transition table stays a table.  How often each channel is passed from
+each other one is a sum over paths of every length; it is built by joins that
+double the length, so a few dozen suffice for any journeys, and only the share
+still under way is read on the driver.  With N(a, c) for the passages through c
+after starting in a, and x(c) for the chance of converting from c, journeys
+that convert only through c are the share N(start, c) / N(c, c) * x(c): no
+chain has to be solved again for each removed channel.  The work grows with
+the number of distinct channel labels, not with the number of events.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypoint.functions.channel import channel_label
 from waypoint.operators.sequence import running_sum
 from waypoint.plans.attribution import Journeys
+from waypoint.session import drop_stage, materialize, write_stage
 
 #: Session ranks in one chunk of a customer's history.
 CHUNK_RANKS = 100_000
 
 START, CONVERSION, NULL = "start", "conversion", "null"
 
+#: Passages are summed until at most this share of the journeys is still under way.
+UNDER_WAY = 1e-13
+
 
 def transition_counts(j: Journeys) -> DataFrame:
     """(src, dst, n) over all journeys."""
@@ -75,47 +83,61 @@ def transition_counts(j: Journeys) -> DataFrame:
     return allsteps.groupBy("src", "dst").agg(F.sum("n").cast("long").alias("n"))
 
 
-def _reach_probability(states: list[str], prob: dict, removed: str | None) -> float:
-    transient = [s for s in states if s not in (CONVERSION, NULL)]
-    idx = {s: i for i, s in enumerate(transient)}
-    q = np.zeros((len(transient), len(transient)))
-    r = np.zeros(len(transient))
-    for (a, b), p in prob.items():
-        if a == removed or a not in idx:
-            continue
-        if b == removed or b == NULL:
-            continue
-        if b == CONVERSION:
-            r[idx[a]] += p
-        else:
-            q[idx[a], idx[b]] += p
-    system = np.eye(len(transient)) - q
-    x = np.linalg.lstsq(system, r, rcond=None)[0]
-    return float(x[idx[START]])
-
-
-def removal_effects(spark: SparkSession, counts: DataFrame, conversions: int) -> DataFrame:
-    """channel, removal_effect, credit from aggregated transition counts."""
-    rows = counts.collect()
-    out_schema = "channel string, removal_effect double, credit double"
-    if not rows:
-        return spark.createDataFrame([], out_schema)
-    leaving: dict[str, int] = {}
-    for row in rows:
-        leaving[row["src"]] = leaving.get(row["src"], 0) + row["n"]
-    prob = {(row["src"], row["dst"]): row["n"] / leaving[row["src"]] for row in rows}
-    channels = sorted({s for row in rows for s in (row["src"], row["dst"])} - {START, CONVERSION, NULL})
-    states = [START, *channels, CONVERSION, NULL]
-    base = _reach_probability(states, prob, None)
-    if base <= 0:
-        return spark.createDataFrame([], out_schema)
-    effects = {c: 1.0 - _reach_probability(states, prob, c) / base for c in channels}
-    total = sum(effects.values())
-    result = [(c, e, (conversions * e / total) if total else 0.0) for c, e in effects.items()]
-    return spark.createDataFrame(result, out_schema)
+def passages(steps: DataFrame) -> DataFrame:
+    """(src, dst, n): expected passages through ``dst`` after starting in ``src``, the start itself included.
+
+    ``steps`` (src, dst, p) holds the chances of moving between states that
+    are not final; every state must lead to a final one at last.
+    """
+    spark = steps.sparkSession
+    states = steps.select("src").union(steps.select("dst")).distinct()
+    # far: chances of being in dst after 1, 2, 4, ... steps; near: passages in fewer steps than that.
+    current, path = write_stage(
+        steps.select(F.lit("far").alias("kind"), "src", "dst", F.col("p").alias("n"))
+        .unionByName(states.select(F.lit("near").alias("kind"), "src", F.col("src").alias("dst"), F.lit(1.0).alias("n"))),
+        "passages")
+    while True:
+        far, near = current.filter("kind = 'far'"), current.filter("kind = 'near'")
+        left = far.groupBy("src").agg(F.sum("n").alias("n")).agg(F.max("n")).first()[0]
+        if (left or 0.0) <= UNDER_WAY:
+            return near.drop("kind")
+        onward = current.select("kind", F.col("src").alias("via"), "dst", F.col("n").alias("then"))
+        longer = (far.select("src", F.col("dst").alias("via"), "n").join(onward, "via")
+                  .select("kind", "src", "dst", (F.col("n") * F.col("then")).alias("n")))
+        after, new_path = write_stage(
+            longer.unionByName(near).groupBy("kind", "src", "dst").agg(F.sum("n").alias("n")), "passages")
+        drop_stage(spark, path)
+        current, path = after, new_path
+
+
+def removal_effects(counts: DataFrame, conversions: int) -> DataFrame:
+    """(channel, removal_effect, credit) from transition counts (src, dst, n).
+
+    Empty if no journey converts.
+    """
+    # Staying in a channel changes no chance of getting anywhere, so only moves to other states count.
+    moves = counts.filter(F.col("src") != F.col("dst"))
+    leaving = moves.groupBy("src").agg(F.sum("n").alias("leaving"))
+    chances = materialize(moves.join(leaving, "src").select("src", "dst", (F.col("n") / F.col("leaving")).alias("p")),
+                          "chances")
+    through = passages(chances.filter(~F.col("dst").isin(CONVERSION, NULL)))
+    ends = chances.filter(F.col("dst") == CONVERSION).select(F.col("src").alias("dst"), "p")
+    converts = through.join(ends, "dst").groupBy(F.col("src").alias("channel")).agg(
+        F.sum(F.col("n") * F.col("p")).alias("converts"))
+    from_start = through.filter(F.col("src") == START).select(F.col("dst").alias("channel"), F.col("n").alias("passed"))
+    own = through.filter((F.col("src") == F.col("dst")) & (F.col("src") != START)).select(
+        F.col("src").alias("channel"), F.col("n").alias("again"))
+    lost = materialize(
+        own.join(from_start, "channel", "left").join(converts, "channel", "left")
+        .select("channel", F.coalesce(F.col("passed") / F.col("again") * F.col("converts"), F.lit(0.0)).alias("lost")),
+        "removals")
+    base = converts.filter(F.col("channel") == START).agg(F.sum("converts")).first()[0] or 0.0
+    total = lost.agg(F.sum("lost")).first()[0] or 0.0
+    return lost.filter(F.lit(base > 0)).select(
+        "channel", (F.col("lost") / F.lit(base or 1.0)).alias("removal_effect"),
+        (F.lit(float(conversions)) * F.col("lost") / F.lit(total or 1.0)).alias("credit"))
 
 
 def markov_attribution(j: Journeys) -> DataFrame:
-    spark = j.sessions.sparkSession
-    n_conv = j.credited().count()
-    return removal_effects(spark, transition_counts(j), n_conv)
+    """Channel credit by removal effect over all journeys of ``j``."""
+    return removal_effects(transition_counts(j), j.credited().count())
