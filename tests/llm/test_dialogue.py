@@ -39,3 +39,17 @@ def test_every_speaker_gets_every_part_with_the_system_messages(spark):
     assert rows[1, 2, "ann"].text == (
         "<|system|>\nBe kind.<|end|>\n<|system|>\nBe brief.<|end|>\n<|user bob|>\nfour<|end|>\n"
         "<|user unknown|>\nBye<|end|>\n<|system|>\nThe end.<|end|>\n")
+
+
+def test_output_stays_in_proportion_with_many_system_messages(spark):
+    # Made-up chat turns: every fourth is from the system, and a thousand have no turn number.
+    said = [(1, t if t < 4000 else None, "system" if t % 4 == 0 else ("ann", "bob")[t % 2], f"m{t}") for t in range(5000)]
+    turns = spark.createDataFrame(said, "conv_id long, turn long, role string, text string")
+    rows = rotate_perspectives(turns, part_turns=100).collect()
+    assert {r.speaker for r in rows} == {"ann", "bob"}
+    assert max(r.n_messages for r in rows) < 300
+    parts = len(rows) // 2
+    assert sum(r.n_messages for r in rows) <= 2 * (5000 + 2 * parts)
+    assert {m for r in rows for m in r.text.split() if m[0] == "m"} == {f"m{t}<|end|>" for t in range(5000)}
+    tenth = next(r for r in rows if r.part == 10)
+    assert tenth.text.startswith("<|system|>\nm0<|end|>\n<|system|>\nm996<|end|>\n<|system|>\nm1000<|end|>\n")

@@ -6,7 +6,8 @@ only the assistant's words are to be learned.
 
 Very long conversations are cut into parts by turn number, so that no row has
 to hold a whole one.  Every speaker gets every part, also where they are
-silent, and each part starts with the system messages of the parts before it.
+silent, and each part starts with the first and the latest system message
+before it, so the output stays in proportion to messages times speakers.
 """
 
 from __future__ import annotations
@@ -31,12 +32,13 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = 512) -> DataFrame:
     the assistant's messages with their end marks.  System messages keep
     their role and are never learned.
 
-    System messages said in earlier parts are repeated at the start of a part
-    and count as its messages.
+    The first and the latest system message of the parts before are repeated
+    at the start of a part and count as its messages.
 
     A row repeated as a whole is one message.  Messages of the same turn are
-    ordered by role and text; those without a turn end the last part.  A
-    null role is a user named "unknown" from whose view nothing is rendered,
+    ordered by role and text.  Those without a turn end the last part; where
+    there are more than ``part_turns`` of them, they fill further parts.
+    Messages without a conversation give no rows.  A null role is a user named "unknown" from whose view nothing is rendered,
     a null text an empty message.  ``<|`` in a text is written ``< |``, so
     no message can pose as another one.
     """
@@ -44,11 +46,19 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = 512) -> DataFrame:
     said = (turns.select("conv_id", "turn", "role", F.replace(
         F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |")).alias("text")).distinct()
             .withColumn("part", F.floor(F.col("turn") / part_turns).cast("long")))
-    last = said.groupBy("conv_id").agg(F.coalesce(F.max("part"), F.lit(0)).alias("last"))
-    said = said.join(last, "conv_id").withColumn("part", F.coalesce("part", "last")).drop("last")
-    later = said.select("conv_id", F.col("part").alias("later")).distinct()
-    repeated = (said.filter(F.col("role") == SYSTEM).join(later, "conv_id").filter("later > part")
-                .select("conv_id", "turn", "role", "text", F.col("later").alias("part")))
+    sizes = said.groupBy("conv_id").agg(
+        F.coalesce(F.max("part"), F.lit(0)).alias("last"),
+        F.greatest(F.lit(1), F.ceil(F.count_if(F.col("turn").isNull()) / part_turns)).alias("loose"))
+    extra = F.pmod(F.xxhash64("role", "text"), F.col("loose"))
+    said = (said.join(sizes, "conv_id").withColumn("part", F.coalesce("part", F.col("last") + extra))
+            .drop("last", "loose"))
+    order = F.when((F.col("role") == SYSTEM) & F.col("turn").isNotNull(), F.struct("turn", "role", "text"))
+    before = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    repeated = (said.groupBy(*key).agg(F.min(order).alias("first"), F.max(order).alias("latest"))
+                .select(*key, F.array_distinct(F.array(F.min("first").over(before), F.max("latest").over(before)))
+                        .alias("earlier"))
+                .select(*key, F.explode("earlier").alias("m")).filter("m is not null")
+                .select("conv_id", "m.turn", "m.role", "m.text", "part"))
     speakers = turns.filter(F.col("role") != SYSTEM).select("conv_id", F.col("role").alias("speaker")).distinct()
     kind = (F.when(F.col("role") == SYSTEM, SYSTEM)
             .when(F.col("role").eqNullSafe(F.col("speaker")), "assistant").otherwise("user"))
