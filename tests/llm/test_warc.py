@@ -64,3 +64,29 @@ def test_reads_responses_of_a_warc_file(spark, scratch_dir):
     (row,) = read_responses(spark, scratch_dir + "/a.warc.gz").collect()
     assert (row.record_id, row.target_uri, row.date) == ("<urn:uuid:response>", "http://a.example/", "2020")
     assert row.body == PAGE and row.http_header.endswith("text/html")
+
+
+def test_source_headers_and_digests_survive_files(spark, scratch_dir):
+    # Hand-made responses whose pages end in line ends; the archive's digests are made up, so none can be recomputed.
+    pages = {"a": PAGE + "\r\n", "b": "<p>é</p>\r\n\r\n", "c": ""}
+    data = ""
+    for name, page in pages.items():
+        block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-Odd: 1\r\n\r\n{page}"
+        data += (f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:{name}>\r\nWARC-Date: 2020\r\n"
+                 f"WARC-Payload-Digest: sha1:{name}\r\nContent-Length: {len(block.encode())}\r\n\r\n{block}\r\n\r\n")
+    with gzip.open(scratch_dir + "/a.warc.gz", "wb") as file:
+        file.write(data.encode())
+    responses = read_responses(spark, scratch_dir + "/a.warc.gz")
+    assert {r.record_id[10:-1]: r.body for r in responses.collect()} == pages
+    write_warc(derive_records(responses), scratch_dir + "/out")
+    found = [f for name in glob.glob(scratch_dir + "/out/*.gz") for f, _ in _records(gzip.open(name).read())]
+    assert sorted((f["WARC-Refers-To"][10:-1], f["WARC-Type"]) for f in found) == [
+        (name, kind) for name in "abc" for kind in ("conversion", "metadata")]
+    for f in found:
+        assert f["WARC-Source-Payload-Digest"] == "sha1:" + f["WARC-Refers-To"][10:-1]
+        assert (f["WARC-Source-Status"], f["WARC-Source-Content-Type"], f["WARC-Source-X-Odd"]) == (
+            "HTTP/1.1 200 OK", "text/html", "1")
+    assert derive_records(responses.limit(0)).count() == 0
+    computed = derive_records(responses.drop("payload_digest").withColumn("type", responses["date"]))
+    assert {r.refers_to[10:-1]: r.source_payload_digest for r in computed.collect()} == {
+        name: digest(page.encode()) for name, page in pages.items()}
