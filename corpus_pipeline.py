@@ -21,7 +21,8 @@ MIN_LANGUAGE_CERTAINTY = 0.4
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the base checks and the learned quality rules."""
     learned = rules.train_rules(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return rules.judge(docs, learned).filter("verdict.kept").select(*docs.columns)
+    whole = docs.select("text", F.struct("*").alias("doc"))  # so that no column of the documents is replaced
+    return rules.judge(whole, learned).filter("verdict.kept").select("doc.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,9 +45,15 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents left out or repeated so that languages get their target shares."""
-    labels = docs.select("doc_id", F.col("lang").alias("domain"))
-    return mixing.repeat_documents(docs, mixing.mix(docs, labels, LANGUAGE_TARGETS))
+    """Documents left out or repeated so that languages get their target shares.
+
+    Documents without an id get numbers of their own (below zero) for this, so each has its own rate and draw.
+    """
+    own = F.coalesce(F.col("doc_id").cast("long"), -1 - F.monotonically_increasing_id())
+    rows = materialize(docs.select(own.alias("doc_id"), F.struct("*").alias("doc")), "numbered")
+    mixed = mixing.mix(rows.select("doc_id", "doc.text"), rows.select("doc_id", F.col("doc.lang").alias("domain")),
+                       LANGUAGE_TARGETS)
+    return mixing.repeat_documents(rows, mixed).select("doc.*")
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
