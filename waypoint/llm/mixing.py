@@ -85,7 +85,9 @@ def fit_rates(members: DataFrame, shares: list[float], total_tokens: float | Non
 
     Steps start from equal rates and end when every domain is within
     ``tolerance`` of the total, or when a step no longer helps: targets may
-    be out of reach, as for a domain that no document belongs to.
+    be out of reach, as for a domain that no document belongs to.  At most
+    ``max_steps`` steps are taken; a target hard to reach may then be missed
+    by more than the tolerance.
     """
     n = range(len(shares))
     spark = members.sparkSession
