@@ -5,10 +5,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tests.rawrows import event, frame
 from waypoint.plans import incremental as inc
 from waypoint.plans.project import Project
 from waypoint.plans.refresh import refresh_stream
-from waypoint.sources.events import SchemaMismatch, read_events, table_path
+from waypoint.sources.events import SchemaMismatch, check_shard_schemas, read_events, table_path
 from waypoint.streaming import jobs as sj
 
 
@@ -110,3 +111,17 @@ def test_non_conforming_shard_is_rejected(spark, raw, scratch_dir):
     raw.limit(5).drop("geo").write.parquet(f"{good}/c")
     with pytest.raises(SchemaMismatch):
         read_events(spark, f"{good}/c")
+
+
+def test_schema_check_reads_any_file_name_and_names_the_bad_shard(spark, scratch_dir):
+    good = frame(spark, [event("a", 0, "session_start")])
+    shards = {"day 1": good, "day[2]": good, "day%203": good.drop("geo"),
+              "day4": good.withColumn("event_timestamp", F.lit(1))}
+    files = {}
+    for name, rows in shards.items():
+        rows.coalesce(1).write.parquet(f"{scratch_dir}/{name}")
+        files[name], = spark.read.option("recursiveFileLookup", True).parquet(
+            f"{scratch_dir}/{name}".replace("[", "\\[").replace("]", "\\]")).inputFiles()
+    assert check_shard_schemas(spark, list(files.values()), good.schema) == [
+        (files["day%203"], "missing column geo"),
+        (files["day4"], "column event_timestamp is int, declared bigint")]

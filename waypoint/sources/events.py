@@ -3,22 +3,27 @@
 The export arrives as date shards (one or more Parquet files per day).  The
 reader takes a file, a folder or a glob and returns one table with the
 declared nested schema.  Before any row is returned, every file's footer is
-checked against that schema in a Spark job (one task per group of files, so
-the check scales with the number of shards instead of running on the
-driver); a file that lacks a declared column or stores it with another type
-fails the read.
+checked against that schema; a file that lacks a declared column or stores it
+with another type fails the read.  Spark's own reader fetches the footers, many
+at a time, so the check works on every store that Spark can read, with the
+session's credentials.  Merging all schemas in one job would not do: it hides a
+column that only some files lack.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from waypoint.schemas import CRM_ACCOUNTS, LEAD_CONTACTS, RAW_EVENTS
 
+#: Footers read at the same time; each is a Spark job of one short task.
+FOOTERS_AT_ONCE = 32
+
 
 class SchemaMismatch(ValueError):
     """A shard file does not conform to the declared schema."""
@@ -39,58 +44,23 @@ def _spark_type_text(dt: T.DataType) -> str:
     return dt.simpleString()
 
 
-def _footer_problems(expected: dict[str, str]):
-    """mapInPandas function: one row per file whose footer does not conform."""
-
-    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Self-contained: runs in Python workers, which need only pandas and pyarrow.
-        import pyarrow as pa
-        import pyarrow.fs as pafs
-        import pyarrow.parquet as pq
-
-        def type_text(at) -> str:
-            if pa.types.is_struct(at):
-                return "struct<" + ",".join(
-                    f"{at.field(i).name}:{type_text(at.field(i).type)}" for i in range(at.num_fields)) + ">"
-            if pa.types.is_list(at) or pa.types.is_large_list(at):
-                return f"array<{type_text(at.value_type)}>"
-            names = [(pa.types.is_string, "string"), (pa.types.is_large_string, "string"),
-                     (pa.types.is_int64, "bigint"), (pa.types.is_int32, "int"),
-                     (pa.types.is_float64, "double"), (pa.types.is_boolean, "boolean"),
-                     (pa.types.is_timestamp, "timestamp"), (pa.types.is_date32, "date")]
-            for test, name in names:
-                if test(at):
-                    return name
-            return str(at)
-
-        for batch in batches:
-            problems = []
-            for uri in batch["path"]:
-                fs, inner = pafs.FileSystem.from_uri(uri)
-                with fs.open_input_file(inner) as handle:
-                    schema = pq.read_schema(handle)
-                found = {schema.field(i).name: type_text(schema.field(i).type)
-                         for i in range(len(schema.names))}
-                for name, text in expected.items():
-                    if name not in found:
-                        problems.append((uri, f"missing column {name}"))
-                    elif found[name] != text:
-                        problems.append((uri, f"column {name} is {found[name]}, declared {text}"))
-            yield pd.DataFrame(problems, columns=["path", "problem"])
-
-    return check
+def _stored_schema(spark: SparkSession, uri: str) -> T.StructType:
+    """Schema in one file's footer, read by a Spark task through the file system that Spark uses for the path."""
+    # inputFiles() gives URIs, but the reader takes plain paths, in which glob characters are escaped.
+    return spark.read.parquet(re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(uri))).schema
 
 
 def check_shard_schemas(spark: SparkSession, files: list[str], schema: T.StructType) -> list[tuple[str, str]]:
     """Return (file, problem) for every file that does not conform to ``schema``."""
-    if not files:
-        return []
     expected = {f.name: _spark_type_text(f.dataType) for f in schema.fields}
-    listing = spark.createDataFrame([(f,) for f in files], "path string")
-    slices = max(1, min(len(files), spark.sparkContext.defaultParallelism * 4))
-    problems = listing.repartition(slices).mapInPandas(
-        _footer_problems(expected), "path string, problem string")
-    return [(r["path"], r["problem"]) for r in problems.collect()]
+
+    def problems(uri: str) -> list[tuple[str, str]]:
+        found = {f.name: _spark_type_text(f.dataType) for f in _stored_schema(spark, uri).fields}
+        return [(uri, f"column {name} is {found[name]}, declared {text}" if name in found else f"missing column {name}")
+                for name, text in expected.items() if found.get(name) != text]
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        return [problem for found in pool.map(problems, files) for problem in found]
 
 
 def read_events(spark: SparkSession, path: str, schema: T.StructType = RAW_EVENTS,
