@@ -1,20 +1,28 @@
 """Marts: one row per visitor, and one row per session channel.
 
-Both marts are aggregations followed by left joins onto a spine.  The
-aggregations are combined map-side; the joins run on the aggregated
-(small) sides.  Channel keys are matched NULL-safely, so a NULL channel and
-the literal ``(direct)`` / ``(none)`` stay two rows unless ``merge_direct``
+The visitor mart joins aggregates onto the visitors.  The channel mart sums
+what each customer adds to each channel.  All aggregations are combined
+map-side.  Channel keys are matched NULL-safely, so a NULL channel and the
+literal ``(direct)`` / ``(none)`` stay two rows unless ``merge_direct``
 asks to fold NULLs into those sentinels before grouping.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypoint.functions.channel import DIRECT_SOURCE, NONE_MEDIUM
 from waypoint.plans.activity import FORM_SUBMITTED, SESSION_STARTED, with_features
-from waypoint.plans.session_credit import MODELS, channel_credit
+from waypoint.plans.session_credit import MODELS, customer_credit
+
+#: Credit summed exactly: whole conversions and 15 decimal places.
+CREDIT = "decimal(38,15)"
+CREDIT_MEASURES = tuple(f"{m}_conversions" for m in MODELS)
+CHANNEL_MEASURES = ("total_sessions", "total_conversions", "total_unique_converters",
+                    *[f"{m}_{what}" for m in MODELS for what in ("conversions", "unique_converters")])
 
 
 def first_non_null(value: str, order=("ts", "session_uid")):
@@ -88,6 +96,46 @@ def join_on_channel(left: DataFrame, right: DataFrame, keys=("source", "medium")
     return left.join(renamed, cond, "left").drop(*[f"_r_{k}" for k in keys])
 
 
+def customer_channels(stream: DataFrame, credit: DataFrame) -> DataFrame:
+    """What each customer adds to the summary of each channel.
+
+    A customer counts once per channel, so the distinct converters of a
+    channel are the plain sum of these rows, and a customer's part can be
+    taken out and put in again without the rest.  Credit is kept as exact
+    decimals, so that this leaves no rounding behind.  ``credit`` comes from
+    :func:`waypoint.plans.session_credit.session_credit`.
+    """
+    keys = ("customer", "source", "medium")
+    counted = with_features(stream).groupBy(*keys).agg(
+        F.count_if(F.col("activity") == SESSION_STARTED).alias("total_sessions"),
+        F.count_if(F.col("activity") == FORM_SUBMITTED).alias("total_conversions"))
+    converted = F.col("customer").isNotNull() & (F.col("total_conversions") > 0)
+    counted = counted.withColumn("total_unique_converters", converted.cast("long"))
+    credited = customer_credit(credit).select(*keys, *[column for m in MODELS for column in (
+        F.col(m).cast(CREDIT).alias(f"{m}_conversions"),
+        (F.col(f"{m}_count") > 0).cast("long").alias(f"{m}_unique_converters"))])
+    return _summed(counted.unionByName(credited, allowMissingColumns=True), keys)
+
+
+def channel_totals(parts: DataFrame) -> DataFrame:
+    """The measures of :func:`customer_channels` summed per channel."""
+    return _summed(parts, ("source", "medium"))
+
+
+def _summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*[
+        F.coalesce(F.sum(m), F.lit(0)).cast(CREDIT if m in CREDIT_MEASURES else "long").alias(m)
+        for m in CHANNEL_MEASURES])
+
+
+def summary_of(totals: DataFrame, with_converters: bool = True) -> DataFrame:
+    """The channel summary from its totals: channels that have a session, with credit as doubles."""
+    left_out = () if with_converters else tuple(f"{m}_unique_converters" for m in MODELS)
+    return totals.filter(F.col("total_sessions") > 0).select("source", "medium", *[
+        F.col(m).cast("double").alias(m) if m in CREDIT_MEASURES else F.col(m)
+        for m in CHANNEL_MEASURES if m not in left_out])
+
+
 def channel_summary(stream: DataFrame, credit: DataFrame, merge_direct: bool = False,
                     with_converters: bool = True) -> DataFrame:
     """Per session channel: sessions, raw conversions and credit under each model.
@@ -95,21 +143,7 @@ def channel_summary(stream: DataFrame, credit: DataFrame, merge_direct: bool = F
     ``credit`` comes from :func:`waypoint.plans.session_credit.session_credit`.
     """
     fold = fold_direct if merge_direct else (lambda d: d)
-    wide = fold(with_features(stream).select("activity", "customer", "source", "medium"))
-    spine = (wide.filter(F.col("activity") == SESSION_STARTED).groupBy("source", "medium")
-             .agg(F.count(F.lit(1)).cast("long").alias("total_sessions")))
-    conv = (wide.filter(F.col("activity") == FORM_SUBMITTED).groupBy("source", "medium")
-            .agg(F.count(F.lit(1)).cast("long").alias("total_conversions"),
-                 F.count_distinct("customer").cast("long").alias("total_unique_converters")))
-    out = join_on_channel(join_on_channel(spine, conv), channel_credit(fold(credit)))
-    measures = {"total_conversions": "total_conversions", "total_unique_converters": "total_unique_converters"}
-    for m in MODELS:
-        measures[f"{m}_conversions"] = m
-        if with_converters:
-            measures[f"{m}_unique_converters"] = f"{m}_customers"
-    return out.select("source", "medium", "total_sessions", *[
-        F.coalesce(F.col(c), F.lit(0.0) if c in MODELS else F.lit(0)).alias(name)
-        for name, c in measures.items()])
+    return summary_of(channel_totals(customer_channels(fold(with_features(stream)), fold(credit))), with_converters)
 
 
 def approx_channel_converters(stream: DataFrame, credit: DataFrame, rsd: float = 0.01) -> DataFrame:
