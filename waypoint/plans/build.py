@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from waypoint.plans import identity
 from waypoint.plans.checks import quality_report
+from waypoint.plans.marts import user_summary
 from waypoint.plans.project import Project
-from waypoint.sources.tables import publish_table, publish_view
+from waypoint.sources.tables import publish_view, stored
 from waypoint.session import materialize
 
 VIEWS = {"staging": ("clean_events",),
@@ -30,6 +31,7 @@ ORDER = ("clean_events", "session_activities", "form_activities", "activity_stre
 
 
 def build_relations(p: Project) -> dict[str, DataFrame]:
+    """Every relation but the visitor summary, which is built upon stored tables."""
     return {
         "clean_events": p.clean,
         # Each feeder's rows and occurrence numbers are exactly its kind's rows of the stream.
@@ -43,23 +45,24 @@ def build_relations(p: Project) -> dict[str, DataFrame]:
         "last_touch": p.last_touch,
         "linear_attribution": p.linear,
         "position_based_attribution": p.position_based,
-        "user_summary": p.user_summary,
         "channel_summary": p.channel_summary(),
     }
 
 
 def full_build(p: Project, out_root: str) -> tuple[DataFrame, DataFrame]:
     """Publish every layer under ``out_root``; return (relation sizes, quality report)."""
-    spark = p.spark
     relations = build_relations(p)
     published: dict[str, DataFrame] = {}
     for layer, names in VIEWS.items():
         for name in names:
             published[name] = publish_view(relations[name], f"{layer}_{name}")
     for layer, names in TABLES.items():
+        if layer == "marts":
+            # Summed up from the stored tables, which would be computed again otherwise.
+            relations["user_summary"] = user_summary(published["visitors"], p.activities, published["first_touch"],
+                                                     published["last_touch"])
         for name in names:
-            path = publish_table(relations[name], out_root, layer, name)
-            published[name] = spark.read.parquet(path)
+            published[name] = stored(relations[name], out_root, layer, name)
     report = quality_report(published).transform(materialize)
     sizes = [published[n].agg(F.count(F.lit(1)).cast("long").alias("num_rows"))
              .select(F.lit(n).alias("relation"), "num_rows") for n in ORDER]
