@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypoint.functions.channel import source_tier
+from waypoint.functions.keys import row_digest
 from waypoint.functions.params import param_element
 from waypoint.plans.staging import KEPT_EVENTS, reporting_date
 
@@ -59,14 +60,19 @@ def distinct_rows(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_COLUMNS).distinct()
 
 
+def with_digest(raw: DataFrame) -> DataFrame:
+    """Raw rows with ``row_digest``, which exact repeats, compared on every column, share."""
+    return raw.withColumn("row_digest", row_digest(raw.select(*RAW_COLUMNS).schema))
+
+
 def duplicate_rows(raw: DataFrame) -> DataFrame:
     """Per date shard: stored rows, distinct rows, and extra copies.
 
-    Rows are grouped on every column (nested lists compared in order); the
-    first aggregation is combined map-side, so a heavily repeated row costs
-    one partial row per task.
+    Rows are grouped by a digest of every column (nested lists compared in
+    order), so only the digests are shuffled.  The first aggregation is
+    combined map-side: a heavily repeated row costs one partial row per task.
     """
-    copies = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = with_digest(raw).groupBy("event_date", "row_digest").agg(F.count(F.lit(1)).alias("_copies"))
     return (copies.groupBy("event_date")
             .agg(F.sum("_copies").cast("long").alias("num_rows"),
                  F.count(F.lit(1)).cast("long").alias("distinct_rows"))
