@@ -55,11 +55,6 @@ def validation_counts(checked: DataFrame) -> DataFrame:
             .groupBy("event_date", "reason").agg(F.count(F.lit(1)).cast("long").alias("num_rows")))
 
 
-def distinct_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows with exact repeats, compared on every column, kept once."""
-    return raw.select(*RAW_COLUMNS).distinct()
-
-
 def with_digest(raw: DataFrame) -> DataFrame:
     """Raw rows with ``row_digest``, which exact repeats, compared on every column, share."""
     return raw.withColumn("row_digest", row_digest(raw.select(*RAW_COLUMNS).schema))

@@ -8,24 +8,25 @@ from pyspark.sql import functions as F
 from waypoint.functions.keys import session_key
 from waypoint.functions.params import event_param
 from waypoint.plans.marts import join_on_channel
-from waypoint.plans.raw_reports import distinct_rows
+from waypoint.plans.raw_reports import with_digest
 
 
 def session_summary(raw: DataFrame, sessions: DataFrame, forms: DataFrame) -> DataFrame:
     """Per session key: span, events, page views, engagement, channel, landing page, conversions.
 
-    Exact repeats of a raw row count once.  A session without a start has no channel.
+    Exact repeats of a raw row count once; they are found by digest, next to the
+    few values that are summed up.  A session without a start has no channel.
     """
-    events = distinct_rows(raw).select(
-        session_key(F.col("user_pseudo_id"), event_param("event_params", "ga_session_id", "int_value"))
-        .alias("session_uid"), "user_pseudo_id", "event_timestamp", "event_name",
-        event_param("event_params", "engagement_time_msec", "int_value").alias("_msec"))
-    spans = events.filter(F.col("session_uid").isNotNull()).groupBy("session_uid").agg(
+    events = with_digest(raw.filter(F.col("user_pseudo_id").isNotNull())).select(
+        "row_digest", "user_pseudo_id", event_param("event_params", "ga_session_id", "int_value").alias("_session"),
+        "event_timestamp", (F.col("event_name") == "page_view").alias("_is_view"),
+        event_param("event_params", "engagement_time_msec", "int_value").alias("_msec")).distinct()
+    spans = events.groupBy(session_key("user_pseudo_id", "_session").alias("session_uid")).agg(
         F.min("user_pseudo_id").alias("user_pseudo_id"),
         F.timestamp_micros(F.min("event_timestamp")).alias("started_at"),
         F.timestamp_micros(F.max("event_timestamp")).alias("ended_at"),
         F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("event_name") == "page_view").alias("page_views"),
+        F.count_if("_is_view").alias("page_views"),
         (F.coalesce(F.sum("_msec"), F.lit(0)) / 1000).alias("engagement_seconds"))
     starts = sessions.select("session_uid", "source", "medium", F.col("link").alias("landing_page"))
     submitted = forms.groupBy("session_uid").agg(F.count(F.lit(1)).alias("conversions"))
