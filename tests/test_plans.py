@@ -34,3 +34,8 @@ def test_clean_events_scan_is_pruned_and_filtered(project):
 
 def test_first_touch_needs_no_join(project):
     assert "Join" not in _plan(project.first_touch)
+
+
+def test_activities_are_joined_with_the_visitors_and_the_chunk_offsets_only(project):
+    plan = _plan(project.computed_activities()).split("== Initial Plan ==")[0]
+    assert sum("Join" in line for line in plan.splitlines()) <= 3  # the visitors also stand below the offsets

@@ -59,3 +59,13 @@ def test_session_timeline_counts_strict_and_inclusive(spark):
         got = {r["probe_id"]: r["sessions_before"] for r in counts.collect()}
         assert got == {"p2": 1, "q2": 3, "p9": 4, "p0": 0, "q20": 8}
         assert sorted(r["rank"] for r in ranked.collect()) == list(range(1, 9))
+
+
+def test_running_sum_finds_the_next_value_of_some_rows(spark):
+    df = spark.createDataFrame(_rows(), "k string, t long, u string, v int")
+    rows = [tuple(r) for r in df.collect()]
+    want = {(k, t, u): min((y for x, y, z, v in rows if x == k and v == 1 and (y, z) > (t, u)), default=None)
+            for k, t, u, _ in rows}
+    for chunk_span in (4, 1000):
+        got = running_sum(df, ["k"], ["t", "u"], "v", "s", chunk_span=chunk_span, later={"n": F.when(F.col("v") == 1, F.col("t"))})
+        assert {(r.k, r.t, r.u): r.n for r in got.collect()} == want
